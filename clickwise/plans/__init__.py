@@ -1,0 +1 @@
+"""End-to-end batch jobs that chain operators and write their tables."""
