@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions import intent as fi
 from clickwise.functions.timecols import time_bucket
+from clickwise.operators.ordered import materialize
 from clickwise.sources import requests as rq
 
 # Width of the time slices that split one user's requests in the running profile.
@@ -92,6 +93,9 @@ def running_hits(intents: DataFrame, order: tuple[str, str] = ("received_at", "r
     local = rows
     for c, f in flags.items():
         local = local.withColumn(f"__run_{c}", F.sum(f).over(upto))
+    # Written once: both the slice totals and the final join read it, so requests are
+    # decoded and sorted a single time.
+    local = materialize(local)
     totals = local.groupBy("uid", "__slice").agg(
         *[F.max(f"__run_{c}").alias(f"__tot_{c}") for c in fi.CATEGORIES]
     )

@@ -24,7 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+# Bucket count: enough for about this many rows per bucket (and key), at most MAX_BUCKETS.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
 QUANTILE_ACCURACY = 10_000
 
 _P = "__os_"
@@ -42,6 +44,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def count_below(bounds: Column, x: Column, size: int) -> Column:
+    """Number of elements of the sorted array ``bounds`` (length ``size``) that are below ``x``.
+
+    A binary search written as a fixed tree of comparisons, so each row does about
+    log2(size) compiled comparisons instead of a scan of the array.
+    """
+
+    def search(lo: int, hi: int) -> Column:
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(F.element_at(bounds, mid + 1) < x, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, size)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: list[str],
@@ -49,7 +67,7 @@ def ordered_scan(
     sums: dict[str, Column] | None = None,
     lasts: dict[str, Column] | None = None,
     nexts: dict[str, Column] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     bucket: Column | None = None,
     bounded_keys: bool = True,
     checkpoint: bool = True,
@@ -67,6 +85,8 @@ def ordered_scan(
     the order within each key; otherwise buckets come from quantiles of ``order``.
     ``bounded_keys`` says the keys take few values, so the bucket summary can be broadcast.
     ``checkpoint`` writes the input once to the checkpoint folder before the passes over it.
+    ``buckets`` defaults to one per ``ROWS_PER_BUCKET`` input rows (a count of the written
+    input), so small inputs skip the quantile pass altogether.
     """
     sums = sums or {}
     lasts = lasts or {}
@@ -79,6 +99,8 @@ def ordered_scan(
         rows = rows.withColumn(f"{_P}in_{name}", expr)
     if checkpoint:
         rows = materialize(rows)
+    if bucket is None and buckets is None:
+        buckets = min(MAX_BUCKETS, max(1, -(-rows.count() // ROWS_PER_BUCKET)))
 
     if bucket is not None:
         rows = rows.withColumn(_B, bucket.cast("long"))
@@ -90,7 +112,7 @@ def ordered_scan(
             F.percentile_approx(_O, fractions, QUANTILE_ACCURACY).alias(_P + "bounds")
         )
         rows = rows.join(F.broadcast(bounds), keyed, "left").withColumn(
-            _B, F.size(F.filter(F.col(_P + "bounds"), lambda b: b < F.col(_O))).cast("long")
+            _B, count_below(F.col(_P + "bounds"), F.col(_O), buckets - 1).cast("long")
         ).drop(_P + "bounds")
 
     # Per-bucket summary: totals, last non-NULL values and the first row's next-values.
