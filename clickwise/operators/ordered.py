@@ -41,7 +41,17 @@ def materialize(df: DataFrame) -> DataFrame:
     Used where a frame is read several times (a quantile pass, a summary and the final
     window), so it is computed once and survives the loss of an executor.
     """
-    return df.checkpoint(eager=True)
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        from clickwise.workspace import shared_root
+
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/clickwise/checkpoints")
+    # A reliable checkpoint writes in a second job; keeping the rows cached meanwhile stops
+    # that job from computing them again.
+    cached = df.persist()
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
 
 
 def count_below(bounds: Column, x: Column, size: int) -> Column:

@@ -32,6 +32,8 @@ def session(master: str | None = None, app_name: str = "clickwise", **conf: str)
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Remove checkpoint files of frames that are no longer referenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     settings.update({k.replace("__", "."): v for k, v in conf.items()})
     for key, value in settings.items():
@@ -43,7 +45,7 @@ def session(master: str | None = None, app_name: str = "clickwise", **conf: str)
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
