@@ -5,10 +5,10 @@ fields over a feature table. Historical retrieval is an as-of join with the TTL;
 table keeps each entity's newest row.
 
 The as-of join never pairs a probe with every feature row of its user. Feature rows and
-probes are put in one frame, split by (user, TTL-wide time slice), and a running
-"last feature row so far" is read at each probe. A feature row is copied into its own slice
-and the next one, because a probe can only match rows at most one TTL older than itself;
-so the work grows linearly and a very active user is spread over many slices.
+probes are put in one frame, ordered by time within (user, hour slice), and a running
+"last feature row so far" is read at each probe, with earlier slices' last rows carried in
+from a small per-slice summary. So the work grows linearly and a very active user is
+spread over many slices.
 """
 
 from __future__ import annotations
@@ -63,56 +63,64 @@ def feature_view_rows(features_with_id: DataFrame, view: FeatureView = USER_FEAT
     return view.project(features_with_id)
 
 
+# Width of the time slices that split one entity's rows in the as-of join.
+AS_OF_SLICE_SECONDS = 3600
+
+
 def point_in_time_join(probes: DataFrame, view_rows: DataFrame, view: FeatureView = USER_FEATURES,
-                       probe_time: str = "event_timestamp") -> DataFrame:
+                       probe_time: str = "event_timestamp",
+                       slice_seconds: int = AS_OF_SLICE_SECONDS) -> DataFrame:
     """Give each probe row the newest view row of its entity within ``[t - ttl, t]``.
 
     Ties on time go to the larger row id. All fields come from that one row, NULLs included.
     Probes with no match, or a NULL time, get NULL fields. Probe rows are kept as they are,
     repeats included.
+
+    Feature rows are first reduced to one per (entity, time), keeping the larger row id,
+    and repeated probes to one row with a count; both are map-side-combining aggregates, so
+    copies never pile up in one task. The merged rows are then scanned in time order per
+    (entity, hour slice), carrying the last feature row of earlier slices from a small
+    per-slice summary. Repeated probes get their answer back through a join, which adaptive
+    execution splits when one probe is repeated very often.
     """
+    from clickwise.operators.ordered import ordered_scan
+
     ttl_s = view.ttl_seconds
     names = list(view.fields)
-    key = view.entity
-    feat = view_rows.select(
-        F.col(key).cast("long").alias("__key"),
-        F.col(view.timestamp).alias("__t"),
-        F.lit(0).alias("__kind"),
-        F.col(view.row_id).alias("__rid"),
-        F.struct(F.col(view.timestamp).alias("feature_timestamp"), *[F.col(n) for n in names]).alias("__f"),
-    ).filter(F.col("__t").isNotNull())
-    slice_of = time_bucket(F.col("__t"), ttl_s)
-    # Each feature row serves probes in its own slice and the next one.
-    feat = feat.withColumn("__slice", F.explode(F.array(slice_of, slice_of + 1)))
-
+    key, t = view.entity, view.timestamp
+    feature = F.struct(F.col(t).alias("feature_timestamp"), *[F.col(n) for n in names])
+    feats = (
+        view_rows.filter(F.col(t).isNotNull())
+        .groupBy(F.col(key).cast("long").alias("__key"), F.col(t).alias("__t"))
+        .agg(F.max_by(feature, F.col(view.row_id)).alias("__f"))
+    )
     probe_cols = probes.columns
     timed = probes.filter(F.col(probe_time).isNotNull())
     untimed = probes.filter(F.col(probe_time).isNull())
-    prb = timed.select(
+    distinct_probes = timed.groupBy(*probe_cols).agg(F.count(F.lit(1)).alias("__copies")).drop("__copies")
+    prb = distinct_probes.select(
         F.col(key).cast("long").alias("__key"),
         F.col(probe_time).alias("__t"),
-        F.lit(1).alias("__kind"),
-        F.lit(None).cast("long").alias("__rid"),
-        F.lit(None).cast(feat.schema["__f"].dataType).alias("__f"),
+        F.lit(None).cast(feats.schema["__f"].dataType).alias("__f"),
         F.struct(*[F.col(c) for c in probe_cols]).alias("__p"),
-    ).withColumn("__slice", time_bucket(F.col("__t"), ttl_s))
-    feat = feat.withColumn("__p", F.lit(None).cast(prb.schema["__p"].dataType))
-    both = feat.unionByName(prb)
-    w = (
-        Window.partitionBy("__key", "__slice")
-        .orderBy("__t", "__kind", "__rid")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    found = both.withColumn("__m", F.last("__f", ignorenulls=True).over(w)).filter(F.col("__kind") == 1)
+    both = feats.withColumn("__p", F.lit(None).cast(prb.schema["__p"].dataType)).unionByName(prb)
+    # Features sort before probes at the same instant, so a row at exactly t matches.
+    order = F.unix_micros("__t").cast("double") * F.lit(2.0) + F.col("__p").isNotNull().cast("double")
+    scanned = ordered_scan(
+        both, ["__key"], order, lasts={"__m": F.col("__f")},
+        bucket=time_bucket(F.col("__t"), slice_seconds), bounded_keys=False,
+    ).filter(F.col("__p").isNotNull())
     in_ttl = F.col("__m.feature_timestamp") >= F.col("__t") - F.expr(f"INTERVAL {ttl_s} SECONDS")
-    matched = found.select(
-        "__p.*",
+    answers = scanned.select(
+        *[F.col(f"__p.{c}").alias(c) for c in probe_cols],
         F.when(in_ttl, F.col("__m")).alias("__m"),
     )
     fields = [F.col("__m.feature_timestamp").alias("feature_timestamp")] + [
         F.col(f"__m.{n}").alias(n) for n in names
     ]
-    out = matched.select(*probe_cols, *fields)
+    matched = timed.join(answers.select(*probe_cols, *fields), probe_cols, "inner")
+    out = matched.select(*probe_cols, "feature_timestamp", *names)
     empty = untimed.select(
         *probe_cols,
         F.lit(None).cast("timestamp").alias("feature_timestamp"),

@@ -73,21 +73,16 @@ def intent_profiles(intents: DataFrame) -> DataFrame:
 
 
 def running_hits(intents: DataFrame, order: tuple[str, str] = ("received_at", "request_id"),
-                 slice_seconds: int = RUNNING_SLICE_SECONDS,
-                 dedupe: bool = False) -> DataFrame:
+                 slice_seconds: int = RUNNING_SLICE_SECONDS) -> DataFrame:
     """Each request's cumulative hit counts over its user's requests up to and including it.
 
-    Requests of a user are ordered by ``order``. With ``dedupe`` the input may hold exact
-    copies of a request (same uid, time and id); only the first of each is kept. Copies sit
-    next to each other in the window order, so this needs no separate shuffle.
+    Requests of a user are ordered by ``order``; the input holds one row per request (copies
+    are removed beforehand with a map-side-combining ``dropDuplicates``, so a request copied
+    many times never reaches one task).
     """
     time_col, id_col = order
     rows = intents.withColumn("__slice", time_bucket(time_col, slice_seconds))
     in_slice = Window.partitionBy("uid", "__slice").orderBy(time_col, id_col)
-    if dedupe:
-        rows = rows.withColumn("__dup", F.lag(id_col).over(in_slice) == F.col(id_col)).filter(
-            F.col("__dup").isNull() | ~F.col("__dup")
-        ).drop("__dup")
     flags = {c: (F.col("category") == F.lit(c)).cast("long") for c in fi.CATEGORIES}
     upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = rows

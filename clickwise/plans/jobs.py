@@ -107,14 +107,8 @@ def _intents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running profile of every valid request.
-
-    Copies of a request are dropped inside the per-user window, which saves the separate
-    shuffle by request id.
-    """
-    decoded = rq.decode(_raw_requests(spark, data_dir))
-    valid = it.request_intent(rq.accepted(decoded))
-    return it.running_intent_profile(valid, dedupe=True)
+    """The running profile of every valid request (copies of a request counted once)."""
+    return it.running_intent_profile(_intents(spark, data_dir))
 
 
 def ingest_bid_requests(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -402,9 +396,9 @@ def run_scored_bidder(spark: SparkSession, raw: DataFrame, source: str | None, w
     """Load the serving model once (refusing without one), quarantine invalid requests and
     append one decision per valid request to the decisions table."""
     _, model = _store(spark, root).load_serving_model(source=source)
-    decoded = rq.decode(raw)
-    rq.rejected(decoded).dropDuplicates(["request_id"]).write.mode("append").parquet(ws.path("quarantine"))
-    running = it.running_intent_profile(it.request_intent(rq.accepted(decoded)), dedupe=True)
+    decoded = rq.decode(rq.one_per_request(raw))
+    rq.rejected(decoded).write.mode("append").parquet(ws.path("quarantine"))
+    running = it.running_intent_profile(it.request_intent(rq.accepted(decoded)))
     decisions = bd.bid_decisions(bd.serving_features(running), bd.model_scorer(model))
     decisions.select(*bd.DECISION_COLUMNS).write.mode("append").parquet(ws.path("decisions"))
     return spark.read.parquet(ws.path("decisions"))

@@ -34,11 +34,11 @@ def test_twenty_general_hits_tie_one_electronics_hit_exactly(spark):
     assert out[21]["dominant_category"] == "general"
 
 
-def test_copies_are_dropped_inside_the_window(spark):
-    df = requests(spark, [("u@example.com", "laptop"), ("u@example.com", "car")])
-    doubled = df.unionByName(df.filter(F.col("request_id") == 1))
-    out = it.running_intent_profile(doubled, dedupe=True).orderBy("request_id").collect()
-    assert len(out) == 2 and out[1]["electronics"] == 0.205 and out[1]["automotive"] == 0.205
+def test_copies_count_once(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/bid_requests.parquet")
+    assert raw.count() > raw.select("request_id").distinct().count()
+    out = jobs.running_intent_profile(spark, sf001)
+    assert out.count() == out.select("request_id").distinct().count()
 
 
 def test_running_profile_ends_at_final_profile(spark, sf001):
