@@ -20,7 +20,6 @@ REASON_EMAIL_TYPE = "non-string email"
 REASON_QUERY_MISSING = "missing query"
 REASON_QUERY_TYPE = "non-string query"
 
-DECODED_COLUMNS = ["email", "query", "floor_price", "site"]
 
 
 def _json_type(v: Column, field: str) -> Column:

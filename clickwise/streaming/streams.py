@@ -73,13 +73,6 @@ def batch_writer(path: str, partition: str = "batch_id") -> Callable[[DataFrame,
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """All per-batch folders written by ``batch_writer``, with their ``batch_id``."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
-    return spark.read.parquet(path)
-
-
 # ---------------------------------------------------------------- ingest
 
 
