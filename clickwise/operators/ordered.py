@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 4096
 QUANTILE_ACCURACY = 10_000
+# The per-bucket summary is broadcast only up to this many rows; beyond it, it is joined.
+MAX_BROADCAST_ROWS = 200_000
 
 _P = "__os_"
 _O = _P + "order"
@@ -93,7 +95,8 @@ def ordered_scan(
 
     ``order`` must be numeric. With ``bucket`` given, it must be a non-decreasing function of
     the order within each key; otherwise buckets come from quantiles of ``order``.
-    ``bounded_keys`` says the keys take few values, so the bucket summary can be broadcast.
+    ``bounded_keys`` says the keys should take few values; the bucket summary is then
+    broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows, and joined otherwise.
     ``checkpoint`` writes the input once to the checkpoint folder before the passes over it.
     ``buckets`` defaults to one per ``ROWS_PER_BUCKET`` input rows (a count of the written
     input), so small inputs skip the quantile pass altogether.
@@ -121,7 +124,13 @@ def ordered_scan(
         bounds = rows.groupBy(*keyed).agg(
             F.percentile_approx(_O, fractions, QUANTILE_ACCURACY).alias(_P + "bounds")
         )
-        rows = rows.join(F.broadcast(bounds), keyed, "left").withColumn(
+        if bounded_keys:
+            # One row of bounds per key: broadcast when the keys are few enough.
+            bounds = materialize(bounds)
+            bounded_keys = bounds.count() * buckets <= MAX_BROADCAST_ROWS
+            if bounded_keys:
+                bounds = F.broadcast(bounds)
+        rows = rows.join(bounds, keyed, "left").withColumn(
             _B, count_below(F.col(_P + "bounds"), F.col(_O), buckets - 1).cast("long")
         ).drop(_P + "bounds")
 
@@ -145,7 +154,9 @@ def ordered_scan(
         *[F.lead(F.col(f"{_P}bf_{n}.v")).over(by_bucket).alias(f"{_P}nb_{n}") for n in nexts],
     )
     if bounded_keys:
-        offsets = F.broadcast(offsets)
+        offsets = materialize(offsets)
+        if offsets.count() <= MAX_BROADCAST_ROWS:
+            offsets = F.broadcast(offsets)
     joined = rows.join(offsets, [*keyed, _B], "inner")
 
     upto = (
