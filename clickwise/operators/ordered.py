@@ -112,8 +112,11 @@ def ordered_scan(
         rows = rows.withColumn(f"{_P}in_{name}", expr)
     if checkpoint:
         rows = materialize(rows)
+    summary_bound = None  # a proven upper bound on the summary's row count, when known
     if bucket is None and buckets is None:
-        buckets = min(MAX_BUCKETS, max(1, -(-rows.count() // ROWS_PER_BUCKET)))
+        n_rows = rows.count()
+        summary_bound = n_rows
+        buckets = min(MAX_BUCKETS, max(1, -(-n_rows // ROWS_PER_BUCKET)))
 
     if bucket is not None:
         rows = rows.withColumn(_B, bucket.cast("long"))
@@ -127,7 +130,9 @@ def ordered_scan(
         if bounded_keys:
             # One row of bounds per key: broadcast when the keys are few enough.
             bounds = materialize(bounds)
-            bounded_keys = bounds.count() * buckets <= MAX_BROADCAST_ROWS
+            key_bound = bounds.count() * buckets
+            summary_bound = key_bound if summary_bound is None else min(summary_bound, key_bound)
+            bounded_keys = key_bound <= MAX_BROADCAST_ROWS
             if bounded_keys:
                 bounds = F.broadcast(bounds)
         rows = rows.join(bounds, keyed, "left").withColumn(
@@ -154,8 +159,10 @@ def ordered_scan(
         *[F.lead(F.col(f"{_P}bf_{n}.v")).over(by_bucket).alias(f"{_P}nb_{n}") for n in nexts],
     )
     if bounded_keys:
-        offsets = materialize(offsets)
-        if offsets.count() <= MAX_BROADCAST_ROWS:
+        if summary_bound is None:
+            offsets = materialize(offsets)
+            summary_bound = offsets.count()
+        if summary_bound <= MAX_BROADCAST_ROWS:
             offsets = F.broadcast(offsets)
     joined = rows.join(offsets, [*keyed, _B], "inner")
 
