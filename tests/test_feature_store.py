@@ -66,3 +66,31 @@ def test_online_lookup_keeps_every_probe_row(spark, sf001):
     out = jobs.online_lookup(spark, sf001)
     assert out.count() == keys.count()
     assert out.filter(F.col("event_timestamp") < F.lit(datetime(2024, 3, 30))).count() == 0
+
+
+def test_matches_carried_across_many_slices_equal_brute_force(spark):
+    import random
+
+    rng = random.Random(9)
+    t0 = datetime(2024, 3, 10)
+    feats = []
+    for i in range(600):
+        user = 1 if rng.random() < 0.7 else rng.randint(2, 6)  # one user holds most rows
+        t = t0 + timedelta(seconds=rng.randint(0, 3 * 86400) // 60 * 60)
+        feats.append((user, i, t, float(rng.random()), rng.randint(0, 1), rng.randint(0, 1)))
+    probes = []
+    for j in range(400):
+        user = 1 if rng.random() < 0.7 else rng.randint(2, 7)
+        t = t0 + timedelta(seconds=rng.randint(0, 4 * 86400))
+        probes.append((j, user, t))
+    probes += probes[:20]  # repeated probe rows
+    fdf = view_rows(spark, feats)
+    pdf = spark.createDataFrame(probes, "probe_id long, user_id long, event_timestamp timestamp")
+    got = [(r["probe_id"], r["feature_timestamp"], r["is_mobile"])
+           for r in fs.point_in_time_join(pdf, fdf, slice_seconds=60).collect()]
+    want = []
+    for pid, user, t in probes:
+        cands = [f for f in feats if f[0] == user and t - timedelta(days=1) <= f[2] <= t]
+        best = max(cands, key=lambda f: (f[2], f[1])) if cands else None
+        want.append((pid, best[2] if best else None, best[5] if best else None))
+    assert sorted(got, key=repr) == sorted(want, key=repr)
