@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions import bidding as fb
 from clickwise.functions import features as ff
-from clickwise.functions.timecols import utc_hms, utc_hour
+from clickwise.functions.timecols import utc_date, utc_hms, utc_hour
 
 # Serving defaults: the bidder has no CPM or device for a request, so it uses these.
 SERVING_CPM = 2.5
@@ -99,6 +99,19 @@ def bid_rate_by_category(decisions: DataFrame) -> DataFrame:
     )
 
 
+def bid_rate_by_day(decisions: DataFrame) -> DataFrame:
+    """Decisions, bids, bid rate and mean probability per UTC day of arrival."""
+    return (
+        decisions.groupBy(utc_date("received_at").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(F.col("bid")).alias("bids"),
+            F.avg("proba").alias("mean_proba"),
+        )
+        .select("day", "total", "bids", fb.bid_rate("bids", "total").alias("bid_rate"), "mean_proba")
+    )
+
+
 def recent_decisions(decisions: DataFrame, limit: int = RECENT_LIMIT) -> DataFrame:
     """The newest decisions (latest received_at, then larger request_id), newest first.
 

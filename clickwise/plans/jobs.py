@@ -185,6 +185,10 @@ def bid_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.bid_rate_by_category(_fixed_decisions(spark, data_dir))
 
 
+def bid_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bd.bid_rate_by_day(_fixed_decisions(spark, data_dir))
+
+
 def recent_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.recent_decisions(_fixed_decisions(spark, data_dir))
 
