@@ -388,6 +388,16 @@ def evaluate_model(spark: SparkSession, data_dir: str, root: str | None = None)
     )
 
 
+def click_model_calibration(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Mean predicted click probability against the click rate per score decile of the
+    held-out rows: how well the model's scores can be read as probabilities."""
+    _, model = ensure_click_model(spark, data_dir, root)
+    rows = _feature_rows(spark, data_dir).filter(F.col(LABEL).isNotNull())
+    test = rows.filter(mt.split_label(F.col("impression_id")) == "test")
+    scored = md.predict(model, test, keep=[LABEL]).withColumnRenamed(LABEL, "label")
+    return mt.calibration_table(scored)
+
+
 def score_bids(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole bidder with the trained model: quarantine, score, append decisions."""
     ensure_click_model(spark, data_dir, root)

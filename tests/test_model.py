@@ -60,6 +60,13 @@ def test_scoring_is_repeatable_and_bids_follow_proba(spark, sf001, root, trained
     assert pa == pb
 
 
+def test_calibration_bins_cover_the_test_rows(spark, sf001, root, trained):
+    bins = sorted(jobs.click_model_calibration(spark, sf001, root=root).collect(), key=lambda r: r["bin"])
+    assert sum(r["rows"] for r in bins) == trained["test_rows"]
+    assert all(a["max_proba"] <= b["min_proba"] for a, b in zip(bins, bins[1:]))
+    assert bins[-1]["click_rate"] > bins[0]["click_rate"]
+
+
 def test_refuses_to_score_without_a_model(spark):
     store = md.TrackingStore(spark, tempfile.mkdtemp(prefix="clickwise-empty-"))
     with pytest.raises(RuntimeError):
