@@ -164,7 +164,17 @@ def ordered_scan(
             summary_bound = offsets.count()
         if summary_bound <= MAX_BROADCAST_ROWS:
             offsets = F.broadcast(offsets)
-    joined = rows.join(offsets, [*keyed, _B], "inner")
+    # Null-safe on the keys, so a NULL key value is a group of its own rather than lost.
+    join_cols = [*keyed, _B]
+    offsets = offsets.select(
+        *[F.col(c).alias(f"{_P}r_{c}") for c in join_cols],
+        *[c for c in offsets.columns if c not in join_cols],
+    )
+    cond = None
+    for c in join_cols:
+        eq = F.col(c).eqNullSafe(F.col(f"{_P}r_{c}"))
+        cond = eq if cond is None else cond & eq
+    joined = rows.join(offsets, cond, "inner")
 
     upto = (
         Window.partitionBy(*keyed, _B).orderBy(_O)

@@ -39,3 +39,11 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(ordered_scan(df.repartition(1), [], F.col("v"), sums={"c": F.col("w")}).collect())
     b = sorted(ordered_scan(df.repartition(13), [], F.col("v"), sums={"c": F.col("w")}, buckets=5).collect())
     assert a == b
+
+
+def test_null_keys_form_their_own_group(spark):
+    rows = [(None, float(v), 1) for v in range(5)] + [("a", float(v), 2) for v in range(3)]
+    df = spark.createDataFrame(rows, "k string, v double, w long")
+    out = sorted((r["k"] or "", r["v"], r["cum"]) for r in ordered_scan(df, ["k"], F.col("v"),
+                                                                      sums={"cum": F.col("w")}).collect())
+    assert out == sorted([("", float(v), v + 1) for v in range(5)] + [("a", float(v), 2 * (v + 1)) for v in range(3)])
