@@ -11,7 +11,6 @@ that meet are within 2 bits of each other.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ from clickwise.llm.tables import store
 MAX_BITS = 2
 #: More fingerprints than this at one grid point are told apart by single bits.
 FULL = 64
+#: The bits of every byte value, lowest first.
+BITS_OF = np.unpackbits(np.arange(256, dtype="u1")[:, None], axis=1, bitorder="little").astype("i8")
 
 
 def fingerprint(text: bytes, words: int = 3, seed: int = 42) -> int:
@@ -33,10 +34,8 @@ def fingerprint(text: bytes, words: int = 3, seed: int = 42) -> int:
     shingles = map(b" ".join, zip(*(found[i:] for i in range(words)))) if len(found) >= words else [b" ".join(found)]
     if not found:
         return 0
-    hashes = np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=seed), shingles), "<u8", max(1, len(found) - words + 1))
-    ones = np.zeros(64, "i8")
-    for start in range(0, len(hashes), 1 << 16):
-        ones += np.unpackbits(hashes[start:start + (1 << 16)].view("u1").reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype="i8")
+    hashes = np.array([xxhash.xxh64_intdigest(s, seed) for s in shingles], "<u8")
+    ones = np.concatenate([np.bincount(byte, minlength=256) @ BITS_OF for byte in hashes.view("u1").reshape(-1, 8).T])
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 

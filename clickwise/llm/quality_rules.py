@@ -89,12 +89,11 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = 4000, seed: int = 5) -
     fit, held = (store_vectors(sample.where(p)) for p in (~part, part))
     if any(s.select("label").distinct().count() < 2 for s in (fit, held)):
         return None
-    model = LogisticRegression(regParam=1e-3, standardization=False).fit(fit)
-    weights = model.coefficients.toArray()
-    score = F.aggregate(F.zip_with(vector_to_array("features"), F.lit(weights.tolist()), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    scaled = held.select("label", array_to_vector(F.array(score)).alias("features"))
-    scale = LogisticRegression(regParam=1e-4).fit(scaled)
-    return QualityModel(weights, float(scale.coefficients[0]), float(scale.intercept))
+    model = LogisticRegression(regParam=1e-3, standardization=False, maxIter=40).fit(fit)
+    score = F.get(vector_to_array("rawPrediction"), F.lit(1))
+    scale = LogisticRegression(regParam=1e-4).fit(model.transform(held).select("label", array_to_vector(F.array(score)).alias("features")))
+    slope = float(scale.coefficients[0])
+    return QualityModel(model.coefficients.toArray(), slope, float(slope * model.intercept + scale.intercept))
 
 
 def store_vectors(sample: DataFrame) -> DataFrame:

@@ -10,20 +10,26 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, lru_cache
+from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.llm.lookup import Lookup
 from clickwise.llm.token_counts import tokenizer
 
 SPACE = "▁"
 #: Units whose segmentation a worker remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
+#: Units up to so many characters are segmented together, so many at a time.
+SHORT, TOGETHER = 40, 1 << 14
+EVERY, SPREAD = 1 << 64, 0x9E3779B97F4A7C15
 
 
 class Vocabulary:
@@ -31,7 +37,7 @@ class Vocabulary:
 
     def __init__(self, model: bytes):
         known = tokenizer(model)
-        self.bytes_of, self.byte_ids, self.ids, self.scores = [], [0] * 256, {}, {}
+        self.bytes_of, self.byte_ids, self.ids = [], [0] * 256, {}
         for i in range(known.get_piece_size()):
             piece = known.id_to_piece(i)
             if known.is_byte(i):
@@ -40,8 +46,13 @@ class Vocabulary:
             elif known.is_control(i) or known.is_unknown(i) or known.is_unused(i):
                 self.bytes_of.append(b"")
             else:
-                self.ids[piece], self.scores[piece] = i, known.get_score(i)
+                self.ids[piece] = i
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
+        self.costs = np.array([-known.get_score(i) for i in range(known.get_piece_size())])
+        pairs = {self.ids[p[:k]] << 32 | self.ids[p[k:]]: i for p, i in self.ids.items() for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids}
+        self.merges = Lookup.of(np.array(list(pairs)), np.array(list(pairs.values()), "f8"))
+        single = "".join(re.escape(p) for p in self.ids if len(p) == 1 and p != SPACE)
+        self.unknown = re.compile(f"[^ {single}]").search
         joined = {c for p in self.ids if len(p) > 1 for c in p}
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("pieces of this model reach over spaces")
@@ -49,17 +60,15 @@ class Vocabulary:
         self.units = re.compile(f"[{alone}]| *[^ {alone}]+| +" if alone else " *[^ ]+| +")
 
     def segment(self, unit: str, seed: int, dropout: float) -> list[int]:
-        """Ids of one unit's pieces."""
+        """Ids of one unit's pieces, with a heap as agenda."""
         # A space bar character of the text itself is marked, so that it is written as bytes and not as a space.
         pieces: list[str | None] = [SPACE if c == " " else f"\0{c}" if c == SPACE else c for c in unit]
         after, before = list(range(1, len(pieces) + 1)), list(range(-1, len(pieces) - 1))
-        key, limit = xxhash.xxh3_64_intdigest(unit.encode(), seed), int(dropout * (1 << 64))
-        scores = self.scores
+        key, limit = xxhash.xxh3_64_intdigest(unit.encode(), seed), int(dropout * EVERY)
 
         def candidate(i: int) -> tuple[float, int, str] | None:
-            j = after[i]
-            joined = pieces[i] + pieces[j] if j < len(pieces) else None
-            return (-scores[joined], i, joined) if joined in scores else None
+            joined = pieces[i] + pieces[after[i]] if after[i] < len(pieces) else None
+            return (self.costs[self.ids[joined]], i, joined) if joined in self.ids else None
 
         agenda = [c for i in range(len(pieces) - 1) if (c := candidate(i))]
         heapify(agenda)
@@ -67,7 +76,7 @@ class Vocabulary:
             _, i, joined = heappop(agenda)
             if pieces[i] is None or (j := after[i]) == len(pieces) or pieces[i] + pieces[j] != joined:
                 continue  # one of the two has been merged meanwhile
-            if limit and ((key ^ (i << 32 | len(joined))) * 0x9E3779B97F4A7C15 * 0xD6E8FEB86659FD93 >> 32) % (1 << 64) < limit:
+            if (key ^ (i << 32 | len(joined))) * SPREAD % EVERY * (SPREAD >> 32) % EVERY < limit:
                 continue
             pieces[i], pieces[j], after[i] = joined, None, after[j]
             if after[j] < len(pieces):
@@ -75,19 +84,69 @@ class Vocabulary:
             for k in (before[i], i):
                 if k >= 0 and (c := candidate(k)):
                     heappush(agenda, c)
-        found: list[int] = []
-        for piece in pieces:
-            if piece in self.ids:
-                found.append(self.ids[piece])
-            elif piece is not None:
-                found += [self.byte_ids[b] for b in piece[-1].encode()]
-        return found
-
-    def encoder(self, seed: int, dropout: float) -> Callable[[str], list[int]]:
-        segment = lru_cache(REMEMBERED)(lambda unit: self.segment(unit, seed, dropout))
-
-        def encode(text: str) -> list[int]:
-            return [i for unit in self.units.findall(f" {text}") for i in segment(unit)] if text else []
+        known = [p for p in pieces if p is not None]
+        return [i for p in known for i in ([self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p[-1].encode()])]
+
+    def segment_many(self, units: list[str], seed: int, dropout: float) -> list[list[int]]:
+        """The same for many short units of known characters at once, one merge of each at a time."""
+        rows, width = np.arange(len(units)), max(map(len, units))
+        lengths = np.array([len(u) for u in units])
+        chars = np.frombuffer("".join(u.ljust(width, "\0") for u in units).encode("utf-32-le"), "<u4").reshape(len(units), width)
+        distinct, which = np.unique(chars, return_inverse=True)
+        pieces = np.array([self.ids.get(chr(c).replace(" ", SPACE), -1) for c in distinct])[which].reshape(chars.shape)
+        after, before = np.tile(np.arange(1, width + 1), (len(units), 1)), np.tile(np.arange(-1, width - 1), (len(units), 1))
+        keys = np.array([xxhash.xxh3_64_intdigest(u.encode(), seed) for u in units], "u8")
+        merged, cost = np.zeros(chars.shape, "i8"), np.full(chars.shape, np.inf)
+
+        def consider(rows: np.ndarray, at: np.ndarray) -> None:
+            """Put the pair that starts at a place on the agenda, if it makes a piece."""
+            follows = after[rows, at]
+            pair = follows < lengths[rows]
+            cost[rows[~pair], at[~pair]] = np.inf
+            rows, at, follows = rows[pair], at[pair], follows[pair]
+            found = self.merges(pieces[rows, at] << 32 | pieces[rows, follows])
+            none = np.isnan(found)
+            merged[rows, at] = np.where(none, 0, found)
+            cost[rows, at] = np.where(none, np.inf, self.costs[merged[rows, at]])
+
+        for at in range(width - 1):
+            consider(rows, np.full(len(rows), at))
+        while len(rows):
+            at = cost[rows].argmin(axis=1)
+            going = cost[rows, at] < np.inf
+            rows, at = rows[going], at[going]
+            nearest = after[rows, at]
+            end = after[rows, nearest]
+            drawn = (keys[rows] ^ (at << 32 | end - at).astype("u8")) * np.uint64(SPREAD) * np.uint64(SPREAD >> 32)
+            skipped = drawn < np.uint64(min(int(dropout * EVERY), EVERY - 1))
+            cost[rows[skipped], at[skipped]] = np.inf
+            taken, at, gone, end = rows[~skipped], at[~skipped], nearest[~skipped], end[~skipped]
+            pieces[taken, at], pieces[taken, gone], cost[taken, gone] = merged[taken, at], -1, np.inf
+            after[taken, at] = end
+            inner = end < width
+            before[taken[inner], end[inner]] = at[inner]
+            consider(taken, at)
+            previous = before[taken, at]
+            consider(taken[previous >= 0], previous[previous >= 0])
+        left = (pieces >= 0) & (np.arange(width) < lengths[:, None])
+        ids, ends = pieces[left].tolist(), np.cumsum(left.sum(axis=1)).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+    def encoder(self, seed: int, dropout: float) -> Callable[[list[str]], list[list[int]]]:
+        """A function from texts to ids that remembers the units it has met."""
+        known: dict[str, list[int]] = {}
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            split = [self.units.findall(f" {t}") if t else [] for t in texts]
+            new = sorted({u for units in split for u in units if u not in known}, key=len)
+            plain = [u for u in new if len(u) <= SHORT and not self.unknown(u)]
+            for i in range(0, len(plain), TOGETHER):
+                known.update(zip(plain[i:i + TOGETHER], self.segment_many(plain[i:i + TOGETHER], seed, dropout)))
+            known.update((u, self.segment(u, seed, dropout)) for u in new if u not in known)
+            ids = [list(chain.from_iterable(map(known.__getitem__, units))) for units in split]
+            if len(known) > REMEMBERED:
+                known.clear()
+            return ids
 
         return encode
 
@@ -115,7 +174,7 @@ def encode_texts(docs: DataFrame, model_path: str, seed: int = 1, dropout: float
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoded = vocabulary(model).encoder(seed, dropout)
         for batch in texts:
-            yield pa.array([encoded(t.as_py() or "") for t in batch], pa.list_(pa.int32()))
+            yield pa.array(encoded([t.as_py() or "" for t in batch]), pa.list_(pa.int32()))
 
     return docs.select(F.struct("*").alias("row")).select("row", encode(F.col("row.text")).alias("ids"))
 

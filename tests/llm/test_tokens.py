@@ -18,7 +18,7 @@ def test_without_dropout_ids_are_the_librarys(docs, rows, model_path):
     for r in encode_texts(docs, model_path, dropout=0.0).collect():
         assert r["ids"] == known.encode(r["row"]["text"] or "")
     encode = vocabulary(open(model_path, "rb").read()).encoder(1, 0.0)
-    assert [encode(t) for t in ODD] == known.encode(ODD)
+    assert encode(ODD) == known.encode(ODD)
 
 
 def test_dropout_varies_by_seed_and_decodes_to_the_text(docs, model_path):
@@ -31,7 +31,7 @@ def test_dropout_varies_by_seed_and_decodes_to_the_text(docs, model_path):
     known = vocabulary(open(model_path, "rb").read())
     for text in [*ODD, "a ▁ bar ▁▁"]:
         for dropout in (0.0, 0.5, 1.0):
-            assert known.decode(known.encoder(4, dropout)(text)) == text
+            assert known.decode(known.encoder(4, dropout)([text])[0]) == text
 
 
 def test_counts_match_and_are_stored_once(spark, docs, rows, no_docs, model_path, tmp_path, monkeypatch):
@@ -44,3 +44,10 @@ def test_counts_match_and_are_stored_once(spark, docs, rows, no_docs, model_path
         assert got == {i: want[i] for i in got}
     assert len(got) == len(want)
     assert spark.read.parquet(cache).count() == len({t or "" for _, t, *_ in rows})
+
+
+def test_units_segment_alike_alone_and_together(model_path):
+    known = vocabulary(open(model_path, "rb").read())
+    units = [" internationalisation", " straightforwardly", "réglementation", " " * 30, " aaaaaaaaaaaaaaaaaaaaaaaa", " THEORETICAL", "a"]
+    for seed in range(20):
+        assert known.segment_many(units, seed, 0.3) == [known.segment(u, seed, 0.3) for u in units]
