@@ -76,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame, megabytes: int = 32) -> DataFrame:
     and its ``kept_text`` is empty. Rows that share a ``doc_id`` count as one document; rows with a
     null ``doc_id`` are left alone. An empty table gives an empty one.
     """
-    drops = store(repeated_lines(docs, megabytes), "line-drops").select(F.col("doc_id").alias("of"), "lines")
+    drops = store(repeated_lines(docs, megabytes), "line-drops").select(F.col("doc_id").alias("of"), "lines").hint("shuffle_hash")
     joined = docs.select(F.struct("*").alias("row")).join(drops, F.col("row.doc_id") == F.col("of"), "left")
     lines = F.split(F.coalesce("row.text", F.lit("")), "\n", -1)
     numbers = F.array_except(F.sequence(F.lit(0), F.size("all") - 1), "lines")
