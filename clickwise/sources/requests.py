@@ -1,7 +1,9 @@
 """Decoding and validation of JSON bid requests.
 
-A body is parsed once into a variant. A request is valid when the body is a JSON object
-whose ``email`` and ``query`` are JSON strings (the empty string included). The checks look
+A body is parsed once into a variant, as the first element of an array whose second is the
+body's own hash. Text after the object would move or break that second element, so a body is
+only taken if it is one whole JSON value. Objects that repeat a key count as broken. A request
+is valid when the body is a JSON object whose ``email`` and ``query`` are JSON strings (the empty string included). The checks look
 at the JSON type of each value, because casting would accept the number 5 as the string "5".
 The same expressions serve batch tables and streams.
 """
@@ -21,6 +23,13 @@ REASON_QUERY_MISSING = "missing query"
 REASON_QUERY_TYPE = "non-string query"
 
 
+def parse_whole(body: Column) -> Column:
+    """The body as a variant; NULL unless all of it is one JSON value."""
+    mark = F.sha2(body, 256)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
 
 def _json_type(v: Column, field: str) -> Column:
     """The JSON type of ``v.field`` (``STRING``, ``BIGINT``, ``VOID`` for null, ...), or NULL."""
@@ -34,8 +43,7 @@ def decode(raw: DataFrame, body: str = "body") -> DataFrame:
     exactly as decoded; ``floor_price`` is kept only when it is a JSON number and ``site`` only
     when it is a JSON string.
     """
-    v = F.try_parse_json(F.col(body))
-    parsed = raw.withColumn("__v", v)
+    parsed = raw.withColumn("__v", parse_whole(F.col(body)))
     pv = F.col("__v")
     top = F.schema_of_variant(pv)
     email_t = _json_type(pv, "email")

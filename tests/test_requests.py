@@ -34,6 +34,15 @@ def test_validation_rules(spark):
     assert out[8]["floor_price"] == 0.45 and out[8]["site"] is None
 
 
+def test_text_around_the_object_is_broken_json(spark):
+    # Made-up bodies: one object, followed or preceded by something that doesn't belong there.
+    good = '{"email": "a@example.com", "query": "x"}'
+    odd = [good + " trailing", good + "}", good + good, good + ", 1", good + "]", "]" + good, good + ' , "', '{"email": "a", "email": "b", "query": "x"}']
+    out = decode(spark, [*odd, good, f"  {good}\n"])
+    assert [out[i]["reason"] for i in range(len(odd))] == [rq.REASON_BROKEN] * len(odd)
+    assert out[len(odd)]["valid"] and out[len(odd) + 1]["valid"]
+
+
 def test_every_request_lands_once(spark, sf001):
     from clickwise.sources.tables import read_named
 
