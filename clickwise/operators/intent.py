@@ -6,9 +6,8 @@ from the counts (see ``clickwise.functions.intent``), so both the final profile
 count with map-side combining) and the profile each request sees (a running count) are
 plain aggregations.
 
-The running count splits each user's requests into time slices so that one very active user
-does not end up in a single task: counts run inside ``(uid, slice)`` and each slice adds the
-totals of the user's earlier slices.
+The running count looks only at each user's first hits, up to where the scores reach their cap, so a
+very active user's requests never gather in one task.
 """
 
 from __future__ import annotations
@@ -17,13 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions import intent as fi
-from clickwise.functions.timecols import time_bucket
-from clickwise.operators.ordered import materialize
 from clickwise.sources import requests as rq
 
-# Width of the time slices that split one user's requests in the running profile.
-RUNNING_SLICE_SECONDS = 3600
-
 HIT_COLUMNS = ["electronics_hits", "automotive_hits", "general_hits"]
 PROFILE_COLUMNS = [
     "uid", "requests", *HIT_COLUMNS, "electronics", "automotive", "general", "dominant_category",
@@ -68,42 +62,38 @@ def intent_profiles(intents: DataFrame) -> DataFrame:
     return profiles_from_counts(hit_counts(intents))
 
 
-def running_hits(intents: DataFrame, order: tuple[str, str] = ("received_at", "request_id"),
-                 slice_seconds: int = RUNNING_SLICE_SECONDS) -> DataFrame:
-    """Each request's cumulative hit counts over its user's requests up to and including it.
+def hits_to_cap(category: str) -> int:
+    """Requests of a category after which its score no longer changes."""
+    return -(-(fi.SCORE_CAP - fi.START_SCORE) // fi.STEPS[category])
+
 
-    Requests of a user are ordered by ``order``; the input holds one row per request (copies
-    are removed beforehand with a map-side-combining ``dropDuplicates``, so a request copied
-    many times never reaches one task).
+def running_hits(intents: DataFrame, order: tuple[str, str] = ("received_at", "request_id")) -> DataFrame:
+    """Each request's hit counts over its user's requests up to and including it, up to the cap.
+
+    Scores stop at their cap, so only a user's first few hits of each category matter. They are
+    ranked per (uid, category) with a limit that Spark applies before the shuffle, gathered into
+    one short list per user and joined back; a request counts those at or before its own place.
+    ``intents`` holds one row per request, copies removed.
     """
-    time_col, id_col = order
-    rows = intents.withColumn("__slice", time_bucket(time_col, slice_seconds))
-    in_slice = Window.partitionBy("uid", "__slice").orderBy(time_col, id_col)
-    flags = {c: (F.col("category") == F.lit(c)).cast("long") for c in fi.CATEGORIES}
-    upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = rows
-    for c, f in flags.items():
-        local = local.withColumn(f"__run_{c}", F.sum(f).over(upto))
-    # Written once: both the slice totals and the final join read it, so requests are
-    # decoded and sorted a single time.
-    local = materialize(local)
-    totals = local.groupBy("uid", "__slice").agg(
-        *[F.max(f"__run_{c}").alias(f"__tot_{c}") for c in fi.CATEGORIES]
-    )
-    earlier = Window.partitionBy("uid").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "uid", "__slice",
-        *[F.coalesce(F.sum(f"__tot_{c}").over(earlier), F.lit(0)).alias(f"__off_{c}") for c in fi.CATEGORIES],
+    place = F.struct(*order)
+    first = Window.partitionBy("uid", "category").orderBy(*order)
+    limit = F.create_map(*[x for c in fi.CATEGORIES for x in (F.lit(c), F.lit(hits_to_cap(c)))])
+    most = max(hits_to_cap(c) for c in fi.CATEGORIES)
+    ranked = (
+        intents.select("uid", "category", *order).withColumn("__rank", F.row_number().over(first))
+        .filter(F.col("__rank") <= most).filter(F.col("__rank") <= limit[F.col("category")])
     )
-    out = local.join(offsets, ["uid", "__slice"], "inner")
+    lists = ranked.groupBy("uid").agg(
+        *[F.collect_list(F.when(F.col("category") == c, place)).alias(f"__{c}") for c in fi.CATEGORIES])
+    out = intents.join(lists, "uid")
     for c in fi.CATEGORIES:
-        out = out.withColumn(f"{c}_hits", F.col(f"__run_{c}") + F.col(f"__off_{c}"))
-    return out.drop(*[c for c in out.columns if c.startswith("__")])
+        out = out.withColumn(f"{c}_hits", F.size(F.filter(f"__{c}", lambda hit: hit <= place)).cast("long"))
+    return out.drop(*[f"__{c}" for c in fi.CATEGORIES])
 
 
-def running_intent_profile(intents: DataFrame, **kwargs) -> DataFrame:
+def running_intent_profile(intents: DataFrame) -> DataFrame:
     """The profile each request sees, counting that request and the user's earlier ones."""
-    hits = running_hits(intents, **kwargs)
+    hits = running_hits(intents)
     return hits.select(
         "*",
         *fi.profile_columns(F.col("electronics_hits"), F.col("automotive_hits"), F.col("general_hits")),

@@ -21,15 +21,15 @@ def test_running_profile_equals_a_sequential_fold_for_a_hot_user(spark):
         t = t0 + timedelta(seconds=rng.randint(0, 48 * 3600))
         rows.append((i, t, t, email, rng.choice(queries)))
     df = spark.createDataFrame(rows, "request_id long, ts timestamp, received_at timestamp, email string, query string")
-    got = {r["request_id"]: r for r in it.running_intent_profile(it.request_intent(df), slice_seconds=600).collect()}
+    got = {r["request_id"]: r for r in it.running_intent_profile(it.request_intent(df)).collect()}
     cat = {"laptop": "electronics", "phone": "electronics", "car": "automotive"}
     hits: dict[str, dict[str, int]] = {}
     for rid, t, _, email, q in sorted(rows, key=lambda r: (r[1], r[0])):
         h = hits.setdefault(email, {c: 0 for c in fi.CATEGORIES})
         h[cat.get(q, "general")] += 1
         r = got[rid]
-        assert (r["electronics_hits"], r["automotive_hits"], r["general_hits"]) == (
-            h["electronics"], h["automotive"], h["general"])
+        scores = [min(1000, 5 + step * h[c]) / 1000 for c, step in (("electronics", 200), ("automotive", 200), ("general", 10))]
+        assert [r["electronics"], r["automotive"], r["general"]] == scores
 
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
