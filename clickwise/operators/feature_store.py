@@ -19,7 +19,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.functions.timecols import seconds_between, time_bucket
+from clickwise.functions.timecols import seconds_between
 
 
 @dataclass(frozen=True)
@@ -63,13 +63,10 @@ def feature_view_rows(features_with_id: DataFrame, view: FeatureView = USER_FEAT
     return view.project(features_with_id)
 
 
-# Width of the time slices that split one entity's rows in the as-of join.
-AS_OF_SLICE_SECONDS = 3600
 
 
 def point_in_time_join(probes: DataFrame, view_rows: DataFrame, view: FeatureView = USER_FEATURES,
-                       probe_time: str = "event_timestamp",
-                       slice_seconds: int = AS_OF_SLICE_SECONDS) -> DataFrame:
+                       probe_time: str = "event_timestamp") -> DataFrame:
     """Give each probe row the newest view row of its entity within ``[t - ttl, t]``.
 
     Ties on time go to the larger row id. All fields come from that one row, NULLs included.
@@ -78,9 +75,8 @@ def point_in_time_join(probes: DataFrame, view_rows: DataFrame, view: FeatureVie
 
     Feature rows are first reduced to one per (entity, time), keeping the larger row id,
     and repeated probes to one row with a count; both are map-side-combining aggregates, so
-    copies never pile up in one task. The merged rows are then scanned in time order per
-    (entity, hour slice), carrying the last feature row of earlier slices from a small
-    per-slice summary. Repeated probes get their answer back through a join, which adaptive
+    copies never pile up in one task. The merged rows are then scanned in time order within ranges
+    of about equal size, carrying the last feature row of earlier ranges from a small summary. Repeated probes get their answer back through a join, which adaptive
     execution splits when one probe is repeated very often.
     """
     from clickwise.operators.ordered import ordered_scan
@@ -109,7 +105,6 @@ def point_in_time_join(probes: DataFrame, view_rows: DataFrame, view: FeatureVie
     order = F.unix_micros("__t").cast("double") * F.lit(2.0) + F.col("__p").isNotNull().cast("double")
     scanned = ordered_scan(
         both, ["__key"], order, lasts={"__m": F.col("__f")},
-        bucket=time_bucket(F.col("__t"), slice_seconds), bounded_keys=False,
     ).filter(F.col("__p").isNotNull())
     in_ttl = F.col("__m.feature_timestamp") >= F.col("__t") - F.expr(f"INTERVAL {ttl_s} SECONDS")
     answers = scanned.select(

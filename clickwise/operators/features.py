@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions import features as ff
+from clickwise.operators.ordered import ordered_scan
 
 # Rank error of the approximate median: 1 / MEDIAN_ACCURACY of the value count.
 MEDIAN_ACCURACY = 10_000
@@ -40,47 +41,19 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
     return out.drop("__one")
 
 
-# The exact median ranks at most this many values in one ordered pass.
-EXACT_WINDOW = 1_000_000
-
-
-def exact_lower_median(values: DataFrame, value: str = "v", accuracy: int = MEDIAN_ACCURACY,
-                       window: int = EXACT_WINDOW) -> DataFrame:
+def exact_lower_median(values: DataFrame, value: str = "v") -> DataFrame:
     """One row: the smallest value v with at least half the values at most v, and n.
 
-    Exact selection by narrowing. Approximate quantiles have a rank error of at most
-    ``1 / accuracy``, so quantiles a little below and above the target rank bracket the exact
-    answer. Each pass keeps only the values inside the bracket (counting those below it) and
-    shrinks the candidates by about ``accuracy / 4``. Once at most ``window`` candidates are
-    left, their distinct values are ranked in one ordered pass. Every pass is a distributed
-    aggregate; only a few numbers reach the driver. NULL when there are no values.
+    Values are reduced to counts, and an ordered scan sums them up to each value, so no task sorts
+    them all. NULL when there are no values.
     """
-    spark = values.sparkSession
-    v = F.col(value)
-    n = values.count()
-    schema = "median_cpm double, n_values bigint"
-    if n == 0:
-        return spark.createDataFrame([(None, 0)], schema)
-    target = -(-n // 2)  # rank (1-based) of the lower median
-    below, size, subset = 0, n, values
-    margin = 2.0 / accuracy
-    while size > window:
-        q = (target - below) / size
-        lo_q, hi_q = max(0.0, q - margin), min(1.0, q + margin)
-        lo, hi = subset.agg(F.percentile_approx(v, [lo_q, hi_q], accuracy)).first()[0]
-        step = subset.agg(
-            F.count_if(v < F.lit(lo)).alias("below"),
-            F.count_if((v >= F.lit(lo)) & (v <= F.lit(hi))).alias("inside"),
-        ).first()
-        if step["inside"] >= size:
-            break
-        below += int(step["below"])
-        size = int(step["inside"])
-        subset = subset.filter((v >= F.lit(lo)) & (v <= F.lit(hi)))
-    counts = subset.groupBy(value).agg(F.count(F.lit(1)).alias("c"))
-    ranked = counts.withColumn("cum", F.sum("c").over(Window.orderBy(value)) + F.lit(below))
-    median = ranked.filter(F.col("cum") >= F.lit(target)).agg(F.min(value)).first()[0]
-    return spark.createDataFrame([(None if median is None else float(median), n)], schema)
+    counts = values.groupBy(value).agg(F.count(F.lit(1)).alias("c"))
+    summed = ordered_scan(counts, [], F.col(value), sums={"cum": F.col("c")})
+    n = summed.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n_values"))
+    return side_by_side(summed, n).agg(
+        F.min(F.when(F.col("cum") * 2 >= F.col("n_values"), F.col(value).cast("double"))).alias("median_cpm"),
+        F.coalesce(F.max("n_values"), F.lit(0)).cast("bigint").alias("n_values"),
+    )
 
 
 def exact_median(impressions: DataFrame, column: str = "ad_spend_cpm") -> DataFrame:

@@ -6,17 +6,15 @@ user holding a third of the rows). ``ordered_scan`` splits each key's order rang
 buckets, runs the window inside ``(key, bucket)``, and adds what earlier buckets contribute
 from a small per-bucket summary:
 
-1. Bucket ids come from approximate quantiles of the order column per key, or from a column
-   the caller supplies (for example a time slice). Equal order values share a bucket.
+1. Rows are partitioned by range of (key, order), and the partition is the bucket. A key with many
+   rows spreads over many buckets; equal order values share one.
 2. Each ``(key, bucket)`` is summarised by its sums, its last non-NULL values and its first
    row. The summary has one row per non-empty bucket.
 3. A window over the summary, ordered by bucket, gives each bucket the sums and last values
    of all earlier buckets and the first row of the next one.
 4. The row-level window runs per ``(key, bucket)`` and is combined with step 3.
 
-When keys come from a fixed small set the summary has at most ``len(keys) * buckets`` rows
-and is broadcast; otherwise it is joined on ``(key, bucket)``, which the row side already
-is partitioned by.
+The summary is broadcast if it is counted and found small, and joined on ``(key, bucket)`` otherwise.
 """
 
 from __future__ import annotations
@@ -24,10 +22,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket count: enough for about this many rows per bucket (and key), at most MAX_BUCKETS.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-QUANTILE_ACCURACY = 10_000
 # The per-bucket summary is broadcast only up to this many rows; beyond it, it is joined.
 MAX_BROADCAST_ROWS = 200_000
 
@@ -56,22 +50,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return written
 
 
-def count_below(bounds: Column, x: Column, size: int) -> Column:
-    """Number of elements of the sorted array ``bounds`` (length ``size``) that are below ``x``.
-
-    A binary search written as a fixed tree of comparisons, so each row does about
-    log2(size) compiled comparisons instead of a scan of the array.
-    """
-
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(F.element_at(bounds, mid + 1) < x, search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, size)
-
-
 def ordered_scan(
     df: DataFrame,
     keys: list[str],
@@ -80,9 +58,6 @@ def ordered_scan(
     lasts: dict[str, Column] | None = None,
     nexts: dict[str, Column] | None = None,
     buckets: int | None = None,
-    bucket: Column | None = None,
-    bounded_keys: bool = True,
-    checkpoint: bool = True,
 ) -> DataFrame:
     """Add ordered-scan columns to ``df``, per ``keys``, in ascending ``order``.
 
@@ -93,13 +68,8 @@ def ordered_scan(
     - ``nexts[name]``: the expression's value on the following row; order values must be
       distinct within a key for this to be well defined. NULL on the last row.
 
-    ``order`` must be numeric. With ``bucket`` given, it must be a non-decreasing function of
-    the order within each key; otherwise buckets come from quantiles of ``order``.
-    ``bounded_keys`` says the keys should take few values; the bucket summary is then
-    broadcast if it has at most ``MAX_BROADCAST_ROWS`` rows, and joined otherwise.
-    ``checkpoint`` writes the input once to the checkpoint folder before the passes over it.
-    ``buckets`` defaults to one per ``ROWS_PER_BUCKET`` input rows (a count of the written
-    input), so small inputs skip the quantile pass altogether.
+    ``order`` must be numeric. ``buckets`` sets the number of ranges; without it the session's shuffle
+    settings do, so ranges follow the size of the data.
     """
     sums = sums or {}
     lasts = lasts or {}
@@ -110,34 +80,9 @@ def ordered_scan(
         rows = rows.withColumn(_K, F.lit(0))
     for name, expr in {**sums, **lasts, **nexts}.items():
         rows = rows.withColumn(f"{_P}in_{name}", expr)
-    if checkpoint:
-        rows = materialize(rows)
-    summary_bound = None  # a proven upper bound on the summary's row count, when known
-    if bucket is None and buckets is None:
-        n_rows = rows.count()
-        summary_bound = n_rows
-        buckets = min(MAX_BUCKETS, max(1, -(-n_rows // ROWS_PER_BUCKET)))
-
-    if bucket is not None:
-        rows = rows.withColumn(_B, bucket.cast("long"))
-    elif buckets <= 1:
-        rows = rows.withColumn(_B, F.lit(0).cast("long"))
-    else:
-        fractions = [i / buckets for i in range(1, buckets)]
-        bounds = rows.groupBy(*keyed).agg(
-            F.percentile_approx(_O, fractions, QUANTILE_ACCURACY).alias(_P + "bounds")
-        )
-        if bounded_keys:
-            # One row of bounds per key: broadcast when the keys are few enough.
-            bounds = materialize(bounds)
-            key_bound = bounds.count() * buckets
-            summary_bound = key_bound if summary_bound is None else min(summary_bound, key_bound)
-            bounded_keys = key_bound <= MAX_BROADCAST_ROWS
-            if bounded_keys:
-                bounds = F.broadcast(bounds)
-        rows = rows.join(bounds, keyed, "left").withColumn(
-            _B, count_below(F.col(_P + "bounds"), F.col(_O), buckets - 1).cast("long")
-        ).drop(_P + "bounds")
+    ranged = rows.repartitionByRange(*([buckets] if buckets else []), *keyed, _O)
+    # Written once, so that every later pass sees the same ranges.
+    rows = materialize(ranged.withColumn(_B, F.spark_partition_id().cast("long")))
 
     # Per-bucket summary: totals, last non-NULL values and the first row's next-values.
     aggs = [F.sum(f"{_P}in_{n}").alias(f"{_P}bs_{n}") for n in sums]
@@ -158,12 +103,9 @@ def ordered_scan(
         *[F.last(F.col(f"{_P}bl_{n}.v"), ignorenulls=True).over(before).alias(f"{_P}prev_{n}") for n in lasts],
         *[F.lead(F.col(f"{_P}bf_{n}.v")).over(by_bucket).alias(f"{_P}nb_{n}") for n in nexts],
     )
-    if bounded_keys:
-        if summary_bound is None:
-            offsets = materialize(offsets)
-            summary_bound = offsets.count()
-        if summary_bound <= MAX_BROADCAST_ROWS:
-            offsets = F.broadcast(offsets)
+    offsets = materialize(offsets)
+    if offsets.count() <= MAX_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
     # Null-safe on the keys, so a NULL key value is a group of its own rather than lost.
     join_cols = [*keyed, _B]
     offsets = offsets.select(

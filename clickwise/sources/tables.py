@@ -105,45 +105,15 @@ def check_schema(df: DataFrame, expected: T.StructType, name: str = "table") ->
     return df
 
 
-# Inputs smaller than this, in fewer files than there are cores, are spread over the cores.
-SMALL_INPUT_BYTES = 1 << 30
-
-
-def _input_bytes(spark: SparkSession, files: list[str]) -> int:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += int(p.getFileSystem(conf).getFileStatus(p).getLen())
-    return total
-
-
-def balance_small_input(df: DataFrame) -> DataFrame:
-    """Spread a small input held in few files over all cores.
-
-    A file is read by as many tasks as it has row groups, so a small table written as one
-    file is scanned by one task and every step before the first shuffle runs on one core.
-    Such inputs (fewer files than cores, under ``SMALL_INPUT_BYTES``) are repartitioned
-    round-robin once; large inputs already come in many files and are left alone.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= cores or _input_bytes(spark, files) >= SMALL_INPUT_BYTES:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               name: str | None = None, balance: bool = True) -> DataFrame:
+               name: str | None = None) -> DataFrame:
     """Read a Parquet table, stopping before the scan when the path is missing."""
     if not path_exists(spark, path):
         raise FileNotFoundError(f"input table not found: {path}")
     df = spark.read.parquet(path)
     if schema is not None:
         check_schema(df, schema, name or path)
-    return balance_small_input(df) if balance else df
+    return df
 
 
 def table_path(data_dir: str, name: str) -> str:

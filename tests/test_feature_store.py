@@ -87,7 +87,7 @@ def test_matches_carried_across_many_slices_equal_brute_force(spark):
     fdf = view_rows(spark, feats)
     pdf = spark.createDataFrame(probes, "probe_id long, user_id long, event_timestamp timestamp")
     got = [(r["probe_id"], r["feature_timestamp"], r["is_mobile"])
-           for r in fs.point_in_time_join(pdf, fdf, slice_seconds=60).collect()]
+           for r in fs.point_in_time_join(pdf, fdf).collect()]
     want = []
     for pid, user, t in probes:
         cands = [f for f in feats if f[0] == user and t - timedelta(days=1) <= f[2] <= t]

@@ -5,13 +5,12 @@ from clickwise.operators import features as fo
 from clickwise.plans import jobs
 
 
-def test_exact_median_narrowing_matches_duckdb(spark, sf001):
+def test_exact_median_matches_duckdb(spark, sf001):
     imp = spark.read.parquet(f"{sf001}/impressions.parquet")
     want = duckdb.connect().execute(f"""SELECT quantile_disc(v, 0.5), count(v) FROM (SELECT CASE WHEN
         isnan(ad_spend_cpm) THEN NULL ELSE ad_spend_cpm END v FROM '{sf001}/impressions.parquet')""").fetchone()
-    for window in (10, 1000, 10**7):
-        got = fo.exact_lower_median(fo.cpm_values(imp), window=window, accuracy=100).first()
-        assert (got["median_cpm"], got["n_values"]) == want
+    got = fo.exact_median(imp).first()
+    assert (got["median_cpm"], got["n_values"]) == want
 
 
 def test_exact_median_of_nothing_is_null(spark):

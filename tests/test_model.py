@@ -71,3 +71,22 @@ def test_refuses_to_score_without_a_model(spark):
     store = md.TrackingStore(spark, tempfile.mkdtemp(prefix="clickwise-empty-"))
     with pytest.raises(RuntimeError):
         store.load_serving_model()
+
+
+def test_bidder_jobs_refuse_without_a_model(spark, sf0001):
+    from clickwise.streaming import jobs as streams
+
+    for job in (jobs.score_bids, streams.stream_bid_decisions):
+        with pytest.raises(RuntimeError, match="refusing to score"):
+            job(spark, sf0001, root=tempfile.mkdtemp(prefix="clickwise-empty-"))
+
+
+def test_settings_are_recorded_and_the_example_is_the_first_row(spark, sf0001):
+    root, examples = tempfile.mkdtemp(prefix="clickwise-settings-"), []
+    for seed in (42, 42):
+        run = jobs.train_and_evaluate(spark, sf0001, root=root, params=md.TrainParams(n_estimators=2, max_depth=2, seed=seed)).first()
+        store = jobs._store(spark, root)
+        saved = store.runs().filter(F.col("run_id") == run["run_id"]).first()
+        assert '"n_estimators": 2' in saved["params"] and '"max_depth": 2' in saved["params"]
+        examples.append(spark.read.json(f"{store.artifact_path(run['run_id'])}/input_example").collect())
+    assert examples[0] == examples[1] and len(examples[0]) == 1

@@ -47,3 +47,9 @@ def test_null_keys_form_their_own_group(spark):
     out = sorted((r["k"] or "", r["v"], r["cum"]) for r in ordered_scan(df, ["k"], F.col("v"),
                                                                       sums={"cum": F.col("w")}).collect())
     assert out == sorted([("", float(v), v + 1) for v in range(5)] + [("a", float(v), 2 * (v + 1)) for v in range(3)])
+
+
+def test_over_a_thousand_ranges_of_one_key(spark):
+    df = spark.range(4000).select(F.lit("hot").alias("k"), F.col("id").cast("double").alias("v"))
+    out = ordered_scan(df, ["k"], F.col("v"), sums={"cum": F.lit(1)}, buckets=1100)
+    assert out.filter("cum <> v + 1").count() == 0

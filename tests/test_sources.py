@@ -1,10 +1,8 @@
-"""Table reading: schema checks and spreading of small inputs."""
-
-import tempfile
+"""Table reading: schema checks."""
 
 import pytest
 
-from clickwise.sources.tables import IMPRESSIONS, SchemaError, balance_small_input, check_schema
+from clickwise.sources.tables import IMPRESSIONS, SchemaError, check_schema
 
 
 def test_schema_check_names_every_problem(spark):
@@ -13,19 +11,3 @@ def test_schema_check_names_every_problem(spark):
         check_schema(df, IMPRESSIONS, "impressions")
     text = str(err.value)
     assert "impression_id is string" in text and "missing column is_clicked" in text
-
-
-def test_small_single_file_input_is_spread_over_the_cores(spark):
-    path = tempfile.mkdtemp(prefix="clickwise-src-") + "/t"
-    spark.range(1000).coalesce(1).write.parquet(path)
-    df = balance_small_input(spark.read.parquet(path))
-    assert df.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r[0] for r in df.collect()) == list(range(1000))
-
-
-def test_input_in_many_files_is_left_as_it_is(spark):
-    path = tempfile.mkdtemp(prefix="clickwise-src-") + "/t"
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).repartition(cores * 2).write.parquet(path)
-    raw = spark.read.parquet(path)
-    assert balance_small_input(raw) is raw
