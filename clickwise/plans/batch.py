@@ -87,19 +87,23 @@ def upsert_online(view_rows_batch: DataFrame, folder: str) -> DataFrame:
 def merge_profiles(batch_intents: DataFrame, batch_id: str, folder: str) -> DataFrame:
     """Add a batch's hit counts to the versioned profile table, once per ``batch_id``.
 
-    Applied batch ids are kept in an ``applied`` table beside the versions; a batch whose id
-    is already there leaves the table unchanged.
+    Each version has a row without a uid that lists the applied batches, so profiles and batch ids
+    appear together or not at all, and an interrupted merge can be run again.
     """
-    spark = batch_intents.sparkSession
-    applied_path = f"{folder}/applied"
-    stored = read_versioned(spark, f"{folder}/profiles")
-    if stored is not None:
-        applied = spark.read.parquet(applied_path)
-        if applied.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return stored
-        merged = it.merge_hit_counts(stored, batch_intents)
-    else:
+    spark, path = batch_intents.sparkSession, f"{folder}/profiles"
+    version = read_versioned(spark, path)
+    applied: list[str] = []
+    if version is None:
         merged = it.intent_profiles(batch_intents)
-    write_versioned(merged.select(*it.PROFILE_COLUMNS), f"{folder}/profiles")
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(applied_path)
-    return read_versioned(spark, f"{folder}/profiles")
+    else:
+        applied = version.filter("uid IS NULL").first()["batches"]
+        if batch_id in applied:
+            return _profiles(version)
+        merged = it.merge_hit_counts(_profiles(version), batch_intents)
+    batches = spark.createDataFrame([([*applied, batch_id],)], "batches array<string>")
+    write_versioned(merged.select(*it.PROFILE_COLUMNS).unionByName(batches, allowMissingColumns=True), path)
+    return _profiles(read_versioned(spark, path))
+
+
+def _profiles(version: DataFrame) -> DataFrame:
+    return version.filter("uid IS NOT NULL").select(*it.PROFILE_COLUMNS)

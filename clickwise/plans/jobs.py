@@ -1,12 +1,14 @@
 """Entry points: one function per job, each taking a session and a folder of input tables.
 
-Inputs are ``<folder>/<table>.parquet``. Jobs that write tables put them in a fresh
-workspace under the session's shared checkpoint folder (or ``root`` when given) and return
-the table they wrote, read back; the others return a lazy DataFrame.
+Inputs are ``<folder>/<table>.parquet``. Jobs that write tables return the table they wrote, read
+back; the others return a lazy DataFrame. Tables that outlive a run take a ``workspace``: the same
+one again replaces or extends its tables. Without it they go to a fresh folder under the
+session's shared checkpoint folder (or ``root`` when given).
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ from clickwise.sources import requests as rq
 from clickwise.sources.tables import read_named, table_path
 from clickwise.workspace import Workspace, tracking_root
 
+log = logging.getLogger(__name__)
+
 # The month of data is split at this instant into a first and second half.
 MID_MONTH = datetime(2024, 3, 16, tzinfo=timezone.utc)
 # The online feature table is materialised as of the end of the data.
@@ -42,10 +46,12 @@ def _ws(spark: SparkSession, name: str, root: str | None) -> Workspace:
 # ---------------------------------------------------------------- features
 
 
-def build_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def build_features(spark: SparkSession, data_dir: str, root: str | None = None,
+                   workspace: Workspace | None = None) -> DataFrame:
     """Build the feature table from impressions, replace it in the workspace, read it back."""
-    out = _ws(spark, "build_features", root).path("features")
+    out = (workspace or _ws(spark, "build_features", root)).path("features")
     result = batch.run_feature_build(spark, table_path(data_dir, "impressions"), out)
+    log.info("wrote %d feature rows to %s", result.rows_written, result.path)
     return spark.read.parquet(result.path)
 
 
@@ -210,8 +216,8 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_features(spark: SparkSession, data_dir: str, root: str | None = None,
-                    as_of: datetime = END_OF_DATA) -> DataFrame:
-    path = _ws(spark, "online", root).path("online_features")
+                    as_of: datetime = END_OF_DATA, workspace: Workspace | None = None) -> DataFrame:
+    path = (workspace or _ws(spark, "online", root)).path("online_features")
     return batch.materialize_online(_view_rows(spark, data_dir), as_of, path)
 
 
@@ -354,14 +360,16 @@ def _store(spark: SparkSession, root: str | None = None) -> md.TrackingStore:
     return md.TrackingStore(spark, tracking_root(spark, root))
 
 
-def _train(spark: SparkSession, data_dir: str, root: str | None = None) -> md.TrainResult:
+def _train(spark: SparkSession, data_dir: str, root: str | None = None,
+           params: md.TrainParams = md.TrainParams()) -> md.TrainResult:
     rows = _feature_rows(spark, data_dir)
     source = table_path(data_dir, "impressions")
-    return md.train_and_evaluate(rows, _store(spark, root), split_key=["impression_id"], source=source)
+    return md.train_and_evaluate(rows, _store(spark, root), split_key=["impression_id"], params=params, source=source)
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    return _train(spark, data_dir, root).metrics
+def train_and_evaluate(spark: SparkSession, data_dir: str, root: str | None = None,
+                       params: md.TrainParams = md.TrainParams()) -> DataFrame:
+    return _train(spark, data_dir, root, params).metrics
 
 
 def ensure_click_model(spark: SparkSession, data_dir: str, root: str | None = None):
@@ -398,11 +406,14 @@ def click_model_calibration(spark: SparkSession, data_dir: str, root: str | None
     return mt.calibration_table(scored)
 
 
-def score_bids(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The whole bidder with the trained model: quarantine, score, append decisions."""
-    ensure_click_model(spark, data_dir, root)
+def score_bids(spark: SparkSession, data_dir: str, root: str | None = None,
+               workspace: Workspace | None = None) -> DataFrame:
+    """The whole bidder with the trained model: quarantine, score, append decisions.
+
+    Fails if no finished run was trained on this folder's impressions.
+    """
     return run_scored_bidder(spark, _raw_requests(spark, data_dir), table_path(data_dir, "impressions"),
-                             _ws(spark, "score_bids", root), root)
+                             workspace or _ws(spark, "score_bids", root), root)
 
 
 def run_scored_bidder(spark: SparkSession, raw: DataFrame, source: str | None, ws: Workspace,
@@ -418,13 +429,14 @@ def run_scored_bidder(spark: SparkSession, raw: DataFrame, source: str | None, w
     return spark.read.parquet(ws.path("decisions"))
 
 
-def offline_training_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def offline_training_run(spark: SparkSession, data_dir: str, root: str | None = None,
+                         params: md.TrainParams = md.TrainParams(), workspace: Workspace | None = None) -> DataFrame:
     """Build and write the feature table, then train on the written table and record the run.
 
     A failing feature build raises before any training starts.
     """
-    ws = _ws(spark, "offline", root)
+    ws = workspace or _ws(spark, "offline", root)
     built = batch.run_feature_build(spark, table_path(data_dir, "impressions"), ws.path("features"))
     features = spark.read.parquet(built.path)
-    result = md.train_and_evaluate(features, _store(spark, root), source=built.path)
+    result = md.train_and_evaluate(features, _store(spark, root), params=params, source=built.path)
     return result.metrics

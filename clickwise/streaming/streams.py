@@ -27,6 +27,8 @@ from clickwise.operators import intent as it
 from clickwise.sources import requests as rq
 from clickwise.sources.tables import path_exists
 
+#: Input of one micro-batch; one user's part of it is held in memory.
+BATCH_BYTES = "512m"
 STATE_SCHEMA = "electronics long, automotive long, general long"
 HITS_SCHEMA = T.StructType(
     [
@@ -45,13 +47,18 @@ HITS_SCHEMA = T.StructType(
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a Parquet table: a folder of files, or a single file."""
+    """A file stream over a Parquet table: a folder of files, or a single file.
+
+    A micro-batch takes ``max_files_per_trigger`` files, by default about ``BATCH_BYTES``.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
