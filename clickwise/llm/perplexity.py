@@ -166,7 +166,7 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) -> Da
     """
     trusted = trusted.select("doc_id").distinct()
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    model = model_tables(count_grams(docs.select("doc_id", "text").join(trusted.where(~unseen), "doc_id", "left_semi")))
+    model = model_tables(count_grams(docs.select("doc_id", "text").join(trusted.where(~unseen).hint("shuffle_hash"), "doc_id", "left_semi")))
     scored = store(score(docs, model), "perplexity")
     known = scored.join(trusted.where(unseen), "doc_id", "left_semi")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
