@@ -26,9 +26,11 @@ from clickwise.llm.token_counts import tokenizer
 
 SPACE = "▁"
 #: Units whose segmentation a worker remembers.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Units up to so many characters are segmented together, so many at a time.
 SHORT, TOGETHER = 40, 1 << 14
+#: Characters of texts encoded together.
+PORTION = 1 << 20
 EVERY, SPREAD = 1 << 64, 0x9E3779B97F4A7C15
 
 
@@ -160,6 +162,18 @@ def vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+def portions(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in turn, as many at a time as hold about ``PORTION`` characters; at least one, empty list."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size >= PORTION:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 def encode_texts(docs: DataFrame, model_path: str, seed: int = 1, dropout: float = 0.1) -> DataFrame:
     """``row, ids``: the input row and the piece ids of its ``text``.
 
@@ -174,7 +188,7 @@ def encode_texts(docs: DataFrame, model_path: str, seed: int = 1, dropout: float
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoded = vocabulary(model).encoder(seed, dropout)
         for batch in texts:
-            yield pa.array(encoded([t.as_py() or "" for t in batch]), pa.list_(pa.int32()))
+            yield pa.concat_arrays([pa.array(encoded(part), pa.list_(pa.int32())) for part in portions(batch)])
 
     return docs.select(F.struct("*").alias("row")).select("row", encode(F.col("row.text")).alias("ids"))
 
