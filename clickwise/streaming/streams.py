@@ -28,7 +28,7 @@ from clickwise.sources import requests as rq
 from clickwise.sources.tables import path_exists
 
 #: Input of one micro-batch; one user's part of it is held in memory.
-BATCH_BYTES = "512m"
+BATCH_BYTES = 512 << 20
 STATE_SCHEMA = "electronics long, automotive long, general long"
 HITS_SCHEMA = T.StructType(
     [
@@ -58,7 +58,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
     return reader.parquet(path)
