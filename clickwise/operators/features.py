@@ -207,3 +207,22 @@ def peak_cpm_pricing(impressions: DataFrame, factor: float = 2.5,
         peak.alias("is_peak_hour"),
         peak_cpm(cpm, peak, factor, device_premium).alias("priced_cpm"),
     )
+
+
+def user_click_history(impressions: DataFrame) -> DataFrame:
+    """Each impression's click rate of its user, from the labels logged before it was shown.
+
+    Labels at the time they were logged and impressions at the time they were shown are scanned together in
+    order of time. An impression is logged after it is shown, so its own label is never in its history.
+    """
+    one = impressions.dropDuplicates(["impression_id"])
+    shown = one.select("user_id", "impression_id", (F.unix_micros("ts") * 2).alias("at"),
+                       F.lit(0).alias("label"), F.lit(0).alias("click"))
+    logged = one.where("is_clicked IS NOT NULL").select(
+        "user_id", F.lit(None).cast("long").alias("impression_id"), (F.unix_micros("logged_at") * 2 + 1).alias("at"),
+        F.lit(1).alias("label"), (F.col("is_clicked") == 1).cast("int").alias("click"))
+    scanned = ordered_scan(shown.unionByName(logged), ["user_id"], F.col("at"), sums={
+        "prior_impressions": F.col("label"), "prior_clicks": F.col("click")})
+    return scanned.where("impression_id IS NOT NULL").select(
+        "impression_id", "user_id", "prior_impressions", "prior_clicks",
+        F.try_divide("prior_clicks", "prior_impressions").alias("user_ctr"))

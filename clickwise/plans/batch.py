@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from clickwise.operators import feature_store as fs
 from clickwise.operators import intent as it
-from clickwise.operators.features import feature_rows
+from clickwise.functions.timecols import utc_date
+from clickwise.operators.features import exact_median, feature_expressions, feature_rows, scalar
 from clickwise.sources import requests as rq
 from clickwise.sources.sinks import read_versioned, write_table, write_versioned
-from clickwise.sources.tables import IMPRESSIONS, check_schema, read_table
+from clickwise.sources.tables import IMPRESSIONS, check_schema, path_exists, read_table
 from clickwise.workspace import Workspace
 
 
@@ -38,6 +39,24 @@ def run_feature_build(spark: SparkSession, impressions_path: str, out_path: str)
     return BuildResult(out_path, rows, build.fill_cpm)
 
 
+def load_features(impressions: DataFrame, load: str, folder: str) -> BuildResult:
+    """Add newly logged impressions to the feature table in ``folder``, in the days they belong to.
+
+    The first load fixes the CPM fill, its exact median, which is kept beside the table. Rows are
+    stored by load and day, so a load touches only days that gain rows. One that was interrupted can be
+    run again, and one that is complete is left alone.
+    """
+    spark, table, fill_path = impressions.sparkSession, f"{folder}/features", f"{folder}/fill"
+    if not path_exists(spark, f"{fill_path}/_SUCCESS"):
+        exact_median(impressions).write.mode("overwrite").parquet(fill_path)
+    fill = scalar(spark.read.parquet(fill_path), "median_cpm")
+    path = f"{table}/load={load}"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return BuildResult(path, 0, fill)
+    rows = impressions.select("impression_id", utc_date("ts").alias("day"), *feature_expressions(fill))
+    return BuildResult(path, write_table(rows.hint("rebalance", "day"), path, partition_by=["day"]), fill)
+
+
 @dataclass(frozen=True)
 class IngestResult:
     accepted_path: str

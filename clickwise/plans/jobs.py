@@ -9,13 +9,16 @@ session's shared checkpoint folder (or ``root`` when given).
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.functions import bidding as fb
 from clickwise.functions.features import LABEL, MODEL_INPUTS
 from clickwise.functions.timecols import utc_date
+from clickwise.operators import auctions as au
 from clickwise.operators import bidding as bd
 from clickwise.operators import drift as dr
 from clickwise.operators import feature_store as fs
@@ -24,6 +27,7 @@ from clickwise.operators import intent as it
 from clickwise.operators import metrics as mt
 from clickwise.operators import model as md
 from clickwise.operators import runs as rn
+from clickwise.operators.ordered import materialize
 from clickwise.plans import batch
 from clickwise.sources import requests as rq
 from clickwise.sources.tables import read_named, table_path
@@ -55,6 +59,22 @@ def build_features(spark: SparkSession, data_dir: str, root: str | None = None,
     return spark.read.parquet(result.path)
 
 
+def refresh_feature_table(spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = MID_MONTH,
+                          workspace: Workspace | None = None) -> DataFrame:
+    """Keep the feature table current in one place: load what was logged before ``cutoff``, then the rest."""
+    folder = (workspace or _ws(spark, "feature_table", root)).root
+    raw = read_named(spark, data_dir, "impressions")
+    early = F.col("logged_at") < F.lit(cutoff)
+    for name, rows in (("first", raw.filter(early)), ("second", raw.filter(~early))):
+        log.info("%s load: wrote %d feature rows", name, batch.load_features(rows, name, folder).rows_written)
+    like = raw.select("impression_id", utc_date("ts").alias("day"), *fo.feature_expressions(None))
+    return spark.read.schema(like.schema).parquet(f"{folder}/features").select(like.columns)
+
+
+def user_click_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fo.user_click_history(read_named(spark, data_dir, "impressions"))
+
+
 def feature_build_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.feature_build_summary(read_named(spark, data_dir, "impressions"))
 
@@ -207,6 +227,19 @@ def bid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return bd.bid_prices(_fixed_decisions(spark, data_dir))
 
 
+def settle_auctions(spark: SparkSession, data_dir: str, root: str | None = None,
+                    workspace: Workspace | None = None) -> DataFrame:
+    """Settle every bid against the exchange's reports and save the outcomes."""
+    decisions = _fixed_decisions(spark, data_dir).filter("bid")
+    bids = decisions.select("request_id", "received_at", fb.bid_price("floor_price", "bid").alias("price"))
+    settled = au.settle_bids(bids, read_named(spark, data_dir, "auction_results"))
+    return batch.save_report(settled, (workspace or _ws(spark, "settled", root)).path("bids"))
+
+
+def win_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return au.win_rate_by_day(settle_auctions(spark, data_dir))
+
+
 # ---------------------------------------------------------------- feature store
 
 
@@ -353,6 +386,14 @@ def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return dr.drift_by_group(rows, rows, utc_date("ts"), "day", dr.DRIFT_COLUMNS)
 
 
+def drift_by_segment(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each raw audience segment against the whole month; rows without a segment are one too."""
+    rows = _feature_rows(spark, data_dir, exact=True, keep=("segment",))
+    # Unlike a plain NULL, a struct that holds one equals itself in joins.
+    report = dr.drift_by_group(rows, rows, F.struct("segment"), "of", dr.DRIFT_COLUMNS)
+    return batch.save_report(report.select("of.segment", *report.columns[1:]), _report_path(spark, "drift_by_segment", root))
+
+
 # ---------------------------------------------------------------- model
 
 
@@ -372,6 +413,22 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, root: str | None = No
     return _train(spark, data_dir, root, params).metrics
 
 
+#: Tree settings worth comparing, by name.
+SETTINGS = {
+    "reference": md.TrainParams(),
+    "shallow": md.TrainParams(max_depth=3),
+    "quick": md.TrainParams(learning_rate=0.3, n_estimators=30),
+}
+
+
+def compare_training_settings(spark: SparkSession, data_dir: str, root: str | None = None, test_size: float = 0.2,
+                              seed: int = 42, settings: dict[str, md.TrainParams] = SETTINGS) -> DataFrame:
+    """Train under every setting on the same split, record the runs and mark the best by ROC-AUC."""
+    same = {name: replace(p, test_size=test_size, seed=seed) for name, p in settings.items()}
+    return md.compare_settings(_feature_rows(spark, data_dir), _store(spark, root), same, ["impression_id"],
+                               source=table_path(data_dir, "impressions"))
+
+
 def ensure_click_model(spark: SparkSession, data_dir: str, root: str | None = None):
     """The serving model trained on this folder's impressions, training one if none exists."""
     store = _store(spark, root)
@@ -406,6 +463,25 @@ def click_model_calibration(spark: SparkSession, data_dir: str, root: str | None
     return mt.calibration_table(scored)
 
 
+def bid_threshold_tradeoff(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What each bid threshold would buy of the held-out impressions, to choose the cut-off."""
+    _, model = ensure_click_model(spark, data_dir, root)
+    rows = _feature_rows(spark, data_dir).filter(F.col(LABEL).isNotNull())
+    test = rows.filter(mt.split_label(F.col("impression_id")) == "test")
+    return au.threshold_tradeoff(md.predict(model, test, keep=[LABEL, "ad_spend_cpm"]).withColumnRenamed(LABEL, "label"))
+
+
+def model_decay_by_day(spark: SparkSession, data_dir: str, cutoff: datetime = MID_MONTH,
+                       params: md.TrainParams = md.TrainParams()) -> DataFrame:
+    """Train on impressions shown before ``cutoff`` and measure each later day, to see when to retrain."""
+    labelled = read_named(spark, data_dir, "impressions").filter(F.col(LABEL).isNotNull())
+    early = F.col("ts") < F.lit(cutoff)
+    train = fo.feature_rows(labelled.filter(early), keep=())
+    later = labelled.filter(~early).select(utc_date("ts").alias("day"), *fo.feature_expressions(train.fill_cpm))
+    scored = md.predict(md.fit(train.rows, params), later, keep=["day", LABEL]).withColumnRenamed(LABEL, "label")
+    return mt.metrics_by_day(materialize(scored))
+
+
 def score_bids(spark: SparkSession, data_dir: str, root: str | None = None,
                workspace: Workspace | None = None) -> DataFrame:
     """The whole bidder with the trained model: quarantine, score, append decisions.

@@ -38,6 +38,14 @@ ENTITY_ROWS = T.StructType(
     ]
 )
 
+AUCTION_RESULTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("reported_at", T.TimestampType()),
+        T.StructField("highest_rival_bid", T.DoubleType()),
+    ]
+)
+
 EXPERIMENTS = T.StructType(
     [
         T.StructField("experiment_id", T.LongType()),
@@ -67,6 +75,7 @@ MODEL_RUNS = T.StructType(
 SCHEMAS = {
     "impressions": IMPRESSIONS,
     "bid_requests": BID_REQUESTS,
+    "auction_results": AUCTION_RESULTS,
     "entity_rows": ENTITY_ROWS,
     "experiments": EXPERIMENTS,
     "model_runs": MODEL_RUNS,

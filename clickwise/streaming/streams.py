@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickwise.functions import intent as fi
+from clickwise.functions.timecols import utc_date
 from clickwise.operators import bidding as bd
 from clickwise.operators import intent as it
 from clickwise.sources import requests as rq
@@ -215,6 +216,17 @@ def counters_stream(decisions: DataFrame, path: str, checkpoint: str):
     )
 
 
+def daily_rates_stream(decisions: DataFrame, path: str, checkpoint: str):
+    """Decisions, bids and bid rate per UTC day of the request; a late one revises its day."""
+    daily = decisions.dropDuplicates(["request_id"]).groupBy(utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("bid")).alias("bids")
+    ).withColumn("bid_rate", bd.fb.bid_rate("bids", "total"))
+    return (
+        daily.writeStream.outputMode("complete").foreachBatch(batch_writer(path))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+
+
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the highest batch folder."""
     rows = spark.read.parquet(path)
