@@ -471,14 +471,15 @@ def bid_threshold_tradeoff(spark: SparkSession, data_dir: str, root: str | None
     return au.threshold_tradeoff(md.predict(model, test, keep=[LABEL, "ad_spend_cpm"]).withColumnRenamed(LABEL, "label"))
 
 
-def model_decay_by_day(spark: SparkSession, data_dir: str, cutoff: datetime = MID_MONTH,
+def model_decay_by_day(spark: SparkSession, data_dir: str, root: str | None = None, cutoff: datetime = MID_MONTH,
                        params: md.TrainParams = md.TrainParams()) -> DataFrame:
     """Train on impressions shown before ``cutoff`` and measure each later day, to see when to retrain."""
     labelled = read_named(spark, data_dir, "impressions").filter(F.col(LABEL).isNotNull())
     early = F.col("ts") < F.lit(cutoff)
     train = fo.feature_rows(labelled.filter(early), keep=())
     later = labelled.filter(~early).select(utc_date("ts").alias("day"), *fo.feature_expressions(train.fill_cpm))
-    scored = md.predict(md.fit(train.rows, params), later, keep=["day", LABEL]).withColumnRenamed(LABEL, "label")
+    model = md.fit(train.rows, _ws(spark, "model_decay", root).path("model"), params)
+    scored = md.predict(model, later, keep=["day", LABEL]).withColumnRenamed(LABEL, "label")
     return mt.metrics_by_day(materialize(scored))
 
 

@@ -6,7 +6,8 @@ from datetime import date, datetime, timedelta
 from clickwise.operators import auctions as au
 from clickwise.operators.features import user_click_history
 from clickwise.operators.metrics import metrics_by_day
-from clickwise.plans import batch
+from clickwise.operators.model import TrainParams
+from clickwise.plans import batch, jobs
 from clickwise.sources.tables import AUCTION_RESULTS, IMPRESSIONS
 
 T = datetime(2024, 3, 10, 12)
@@ -67,3 +68,16 @@ def test_daily_metrics_count_ties_half(spark):
     assert (got[a]["test_rows"], got[a]["clicks"], got[a]["roc_auc"]) == (3, 1, 0.75)
     assert math.isclose(got[a]["log_loss"], -(2 * math.log(0.5) + math.log(0.75)) / 3)
     assert got[b]["roc_auc"] is None
+
+
+def test_quick_models_by_setting_and_by_day(spark, sf0001, tmp_path):
+    tiny = TrainParams(max_depth=2, n_estimators=2)
+    runs = jobs.compare_training_settings(spark, sf0001, root=str(tmp_path), settings={"a": tiny, "b": tiny}).collect()
+    labelled = spark.read.parquet(f"{sf0001}/impressions.parquet").where("is_clicked IS NOT NULL")
+    assert [(r["setting"], r["best"]) for r in runs] == [("a", True), ("b", False)]
+    assert runs[0]["run_id"] != runs[1]["run_id"] and runs[0]["log_loss"] > 0
+    assert all(r["train_rows"] + r["test_rows"] == labelled.count() for r in runs)
+    assert jobs._store(spark, str(tmp_path)).serving_run() is None
+    days = jobs.model_decay_by_day(spark, sf0001, params=tiny).collect()
+    assert sum(r["test_rows"] for r in days) == labelled.where(labelled.ts >= jobs.MID_MONTH).count()
+    assert all(0 < r["mean_proba"] < 1 for r in days)
