@@ -81,3 +81,12 @@ def test_quick_models_by_setting_and_by_day(spark, sf0001, tmp_path):
     days = jobs.model_decay_by_day(spark, sf0001, params=tiny).collect()
     assert sum(r["test_rows"] for r in days) == labelled.where(labelled.ts >= jobs.MID_MONTH).count()
     assert all(0 < r["mean_proba"] < 1 for r in days)
+
+
+def test_thresholds_of_a_trained_model(spark, sf0001, tmp_path):
+    jobs.train_and_evaluate(spark, sf0001, str(tmp_path), TrainParams(max_depth=2, n_estimators=2))
+    rows = sorted(jobs.bid_threshold_tradeoff(spark, sf0001, str(tmp_path)).collect())
+    split = jobs.train_test_split(spark, sf0001)
+    assert [r["threshold_pct"] for r in rows] == list(range(21))
+    assert rows[0]["impressions"] == split.where("split = 'test'").count()
+    assert all(a["impressions"] >= b["impressions"] and a["clicks"] >= b["clicks"] for a, b in zip(rows, rows[1:]))
