@@ -14,19 +14,26 @@ PARTS = 64
 MARKS = 4
 
 
+def key(hashes: np.ndarray) -> np.ndarray:
+    """The 32 bits that stand for a hash within its part, which the first six bits name."""
+    return (hashes >> np.uint64(26)).astype("u4")
+
+
 def pack(hashes: np.ndarray) -> pa.RecordBatch:
-    """Sort hashes (u8) by filter part into rows ``part, hashes``, eight bytes each."""
+    """Sort hashes (u8) by filter part into rows ``part, hashes``, four bytes each."""
     hashes = np.sort(hashes)
     ends = np.searchsorted(hashes, np.arange(1, PARTS, dtype="u8") << np.uint64(58))
-    rows = [(i, h.tobytes()) for i, h in enumerate(np.split(hashes, ends)) if len(h)]
+    rows = [(i, key(h).tobytes()) for i, h in enumerate(np.split(hashes, ends)) if len(h)]
     return pa.RecordBatch.from_arrays(
         [pa.array([i for i, _ in rows], pa.int32()), pa.array([h for _, h in rows], pa.binary())], ["part", "hashes"])
 
 
-def marks(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Positions of each hash's bits in a part of ``size`` bits (a power of two)."""
-    step = (hashes >> np.uint64(29)) | np.uint64(1)
-    return np.stack([(hashes + np.uint64(i) * step) & np.uint64(size - 1) for i in range(MARKS)])
+def marks(keys: np.ndarray, size: int) -> np.ndarray:
+    """Positions of each key's bits in a part of ``size`` bits (a power of two)."""
+    start = keys * np.uint64(0x9E3779B97F4A7C15)
+    start ^= start >> np.uint64(32)
+    step = (start >> np.uint64(29)) | np.uint64(1)
+    return np.stack([(start + np.uint64(i) * step) & np.uint64(size - 1) for i in range(MARKS)])
 
 
 class SeenTwice:
@@ -36,7 +43,7 @@ class SeenTwice:
         self.parts = parts  # PARTS rows of packed bits
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        part, at = (hashes >> np.uint64(58)).astype("i8"), marks(hashes, self.parts.shape[1] * 8)
+        part, at = (hashes >> np.uint64(58)).astype("i8"), marks(key(hashes), self.parts.shape[1] * 8)
         found = np.ones(len(hashes), bool)
         for bit in at:
             found &= (self.parts[part, (bit >> np.uint64(3)).astype("i8")] >> (bit & np.uint64(7)).astype("u1")) & 1 == 1
@@ -58,8 +65,8 @@ def seen_twice(packed: DataFrame, megabytes: int) -> SeenTwice:
             for part, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if part not in once:
                     once[part], twice[part] = np.zeros(size, bool), np.zeros(size, bool)
-                hashes, times = np.unique(np.frombuffer(data, "u8"), return_counts=True)
-                at = marks(hashes, size)
+                keys, times = np.unique(np.frombuffer(data, "u4"), return_counts=True)
+                at = marks(keys, size)
                 again = once[part][at].all(axis=0) | (times > 1)
                 twice[part][at[:, again]] = True
                 once[part][at] = True

@@ -2,34 +2,35 @@
 
 All strings of ``SPAN`` bytes, one from every position of every text, are put in order by a radix sort
 that looks at no more than these bytes. Strings that end in the same bucket are equal. The sort goes
-from the most significant digit down, and strings alone in their bucket leave it:
+from the most significant digit down:
 
 1. The first digit of a string is its anchor: of the ``GRAM``-byte pieces in it, the one with the least
-   hash. Neighbouring strings mostly share an anchor, so one row stands for a run of about 17.
-   Anchors seen only once are left out by a Bloom filter before anything is shuffled.
-2. The second digit is all that the run covers. Where every text that has the anchor has the same
-   run around it, or the same run was seen in an earlier text, the whole run is settled.
-3. What is left, at the edges of repeated passages, is sorted by the string itself.
+   hash. Neighbouring strings mostly share an anchor, so they travel as one run of about 17, which needs
+   little more room than a single one. Anchors seen only once are left out by a Bloom filter before
+   anything is shuffled, and runs that an earlier text beside them holds whole are settled on the spot.
+2. Within a bucket of anchors, the strings themselves are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.llm.bloom import pack, seen_twice
-from clickwise.llm.tables import store
 
 SPAN, GRAM = 50, 16
 #: Strings looked at together; longer texts are cut into pieces that overlap by SPAN - 1 bytes.
 CHUNK = 1 << 20
 #: Bits of a position among the bytes looked at together.
 POSITION = 24
+#: Buckets of anchors for each shuffle partition; a task sorts one at a time.
+BUCKETS = 8
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -40,18 +41,18 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@cache
-def powers(base: int) -> np.ndarray:
-    values = np.full(2 * CHUNK + SPAN, base, "u8")
-    values[0] = 1
-    return np.cumprod(values)
-
-
-def hash_strings(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Hashes of ``data[first:last]`` for arrays of positions, from running sums modulo 2**64."""
-    sums = np.zeros(len(data) + 1, "u8")
-    np.cumsum((data.astype("u8") + np.uint64(1)) * powers(BASE)[:len(data)], out=sums[1:])
-    return mixed((sums[last] - sums[first]) * powers(pow(BASE, -1, 1 << 64))[first] + (last - first).astype("u8"))
+def hash_strings(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the ``width`` bytes from every position on, put together from blocks of 1, 2, 4... bytes."""
+    block, size, found, done = data.astype("u8") + np.uint64(1), 1, np.zeros(len(data) + 1, "u8"), 0
+    while True:
+        shift = np.uint64(pow(BASE, size, 1 << 64))
+        if width & size:
+            found = found[:len(data) - done - size + 1] * shift + block[done:]
+            done += size
+        if done == width:
+            return mixed(found)
+        block = block[:-size] * shift + block[size:]
+        size *= 2
 
 
 def pieces(ids: list, texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -78,11 +79,7 @@ def pieces(ids: list, texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.n
 
 def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring strings with one anchor: the anchor's hash, the first string, their number."""
-    grams, width = data.astype("u8") + np.uint64(1), 1
-    while width < GRAM:
-        grams = grams[:-width] * np.uint64(pow(BASE, width, 1 << 64)) + grams[width:]
-        width *= 2
-    grams = mixed(grams)
+    grams = hash_strings(data, GRAM)
     place = np.uint64((1 << POSITION) - 1)
     least, width, within = (grams & ~place) | np.arange(len(grams), dtype="u8"), 1, SPAN - GRAM + 1
     while width * 2 <= within:
@@ -104,22 +101,74 @@ def texts_of(batch: pa.RecordBatch) -> list[bytes]:
     return [t.as_py() or b"" for t in batch.column("text").cast(pa.binary())]
 
 
-def rows(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c.view("i8") if c.dtype == "u8" else c) for c in columns.values()], list(columns))
+def group_min(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row, the least value among the rows with its key."""
+    order = np.argsort(keys)
+    new = np.r_[True, keys[order][1:] != keys[order][:-1]][:len(keys)]
+    least = np.empty_like(values)
+    if len(keys):
+        least[order] = np.minimum.reduceat(values[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return least
+
+
+def spread(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The numbers ``first, first + 1, ...``, ``n`` of them, for each pair."""
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def parcels(bucket: np.ndarray, settled: bool, doc_id: np.ndarray, at: np.ndarray, n: np.ndarray, data: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket with the runs that go there, and with their bytes unless they are settled."""
+    press, rows = zstandard.ZstdCompressor(), []
+    order = np.argsort(bucket, kind="stable")
+    for own in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
+        strings = b"" if settled else data[spread(first[own], n[own] + SPAN - 1)].tobytes()
+        rows.append((bucket[own[0]], len(own), press.compress(doc_id[own].tobytes() + at[own].tobytes() + n[own].astype("u1").tobytes() + strings)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[0] for r in rows], pa.int32()), pa.array([settled] * len(rows), pa.bool_()),
+         pa.array([r[1] for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.binary())], ["bucket", "settled", "runs", "body"])
+
+
+def open_parcels(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, offset and length of all runs in the rows of ``parcels``, and their bytes one after another."""
+    press, parts = zstandard.ZstdDecompressor(), [(b"", b"", b"", b"")]
+    for runs, packed in zip(table.column("runs").to_pylist(), table.column("body").to_pylist()):
+        body = press.decompress(packed)
+        parts.append((body[:8 * runs], body[8 * runs:16 * runs], body[16 * runs:17 * runs], body[17 * runs:]))
+    return tuple(np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*parts), ("i8", "i8", "u1", "u1")))
+
+
+def settle(table: pa.Table) -> pa.Table:
+    """Runs of strings in one bucket that start in an earlier document too: ``doc_id, at, n``."""
+    ids, at, n, _ = open_parcels(table.filter(table.column("settled")))
+    open_ids, open_at, size, data = open_parcels(table.filter(pc.invert(table.column("settled"))))
+    size = size.astype("i8")
+    if len(size):
+        run = np.repeat(np.arange(len(size)), size)
+        start = np.cumsum(size + SPAN - 1) - size - SPAN + 1
+        string = hash_strings(data, SPAN)[spread(start, size)]
+        late = np.flatnonzero(open_ids[run] > group_min(string, open_ids[run]))
+        new = np.flatnonzero(np.r_[True, (np.diff(late) > 1) | (np.diff(run[late]) > 0)][:len(late)])
+        head = late[new]
+        ids = np.r_[ids, open_ids[run[head]]]
+        at = np.r_[at, spread(open_at, size)[head]]
+        n = np.r_[n, np.diff(np.r_[new, len(late)])]
+    return pa.table({"doc_id": ids, "at": at, "n": n.astype("i2")})
 
 
 def repeated_runs(docs: DataFrame, megabytes: int) -> DataFrame:
     """``doc_id, at, n``: runs of ``n`` strings from byte ``at`` on that start in an earlier document too."""
+    spark = docs.sparkSession
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    buckets = np.uint64(BUCKETS * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for data, ends, _, _ in pieces([], texts_of(batch)):
                 yield pack(runs(data, ends)[0])
 
-    twice = docs.sparkSession.sparkContext.broadcast(seen_twice(texts.mapInArrow(anchors, "part int, hashes binary"), megabytes))
+    twice = spark.sparkContext.broadcast(seen_twice(texts.mapInArrow(anchors, "part int, hashes binary"), megabytes))
 
-    def survivors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for data, ends, index, offset in pieces(ids, texts_of(batch)):
@@ -127,39 +176,15 @@ def repeated_runs(docs: DataFrame, megabytes: int) -> DataFrame:
                 again = twice.value(anchor)
                 anchor, first, n = anchor[again], first[again], n[again]
                 piece = np.searchsorted(ends, first, "right")
-                start = first - np.r_[0, ends[:-1]][piece] + offset[piece]
-                yield rows(anchor=anchor, run=hash_strings(data, first, first + n + SPAN - 1), doc_id=ids[index[piece]], at=start, n=n.astype("i2"))
+                at, doc_id = first - np.r_[0, ends[:-1]][piece] + offset[piece], ids[index[piece]]
+                string = hash_strings(data, SPAN)
+                late = doc_id > group_min(mixed(string[first] + np.uint64(BASE) * string[first + n - 1]), doc_id)
+                # Settled runs go anywhere, so that a passage of many documents does not crowd its bucket.
+                for bucket, settled, own in (anchor % buckets, False, ~late), (mixed(doc_id.astype("u8")) % buckets, True, late):
+                    yield parcels(bucket[own].astype("i4"), settled, doc_id[own], at[own], n[own], data, first[own])
 
-    left = store(texts.mapInArrow(survivors, "anchor long, run long, doc_id long, at long, n short"), "passage-anchors")
-    by_anchor = left.groupBy("anchor").agg(
-        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("run") == F.max("run")).alias("alike"))
-    left = left.join(by_anchor.where("first < last").select("anchor", "first", "alike"), "anchor")
-    left = store(left.where("doc_id > first OR NOT alike"), "passage-runs")
-
-    differ = left.where("NOT alike").drop("first")
-    by_run = differ.groupBy("anchor", "run").agg(F.min("doc_id").alias("first"))
-    differ = store(differ.join(by_run, ["anchor", "run"]).select("doc_id", "at", "n", (F.col("doc_id") > F.col("first")).alias("settled")), "passage-edges")
-    open_runs = differ.where("NOT settled").groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
-
-    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, held in zip(batch.column("doc_id").to_pylist(), texts_of(batch), batch.column("runs").to_pylist()):
-                data = np.frombuffer(text, "u1")
-                at = np.unique(np.concatenate([np.arange(r["at"], r["at"] + r["n"]) for r in held]))
-                for low in range(0, len(data), CHUNK):
-                    here = at[(at >= low) & (at < low + CHUNK)] - low
-                    if len(here):
-                        found = hash_strings(data[low:low + CHUNK + SPAN - 1], here, here + SPAN)
-                        yield rows(string=found, doc_id=np.full(len(here), doc_id), at=here + low)
-
-    edges = store(texts.join(open_runs, "doc_id").mapInArrow(strings, "string long, doc_id long, at long"), "passage-strings")
-    by_string = edges.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    late = edges.join(by_string.select("string", "first"), "string").where("doc_id > first")
-    return (
-        left.where("alike").select("doc_id", "at", "n")
-        .union(differ.where("settled").select("doc_id", "at", "n"))
-        .union(late.select("doc_id", "at", F.lit(1).cast("short")))
-    )
+    dealt = texts.mapInArrow(deal, "bucket int, settled boolean, runs int, body binary")
+    return dealt.groupBy("bucket").applyInArrow(settle, "doc_id long, at long, n short")
 
 
 def cut(text: bytes, at: list[int], n: list[int]) -> tuple[bytes, int, int]:
@@ -180,9 +205,10 @@ def drop_repeated_passages(docs: DataFrame, megabytes: int = 32) -> DataFrame:
     id; overlaps count, and strings are judged on the input. ``n_spans`` counts unbroken removed runs.
     A null text is empty. Texts shorter than ``SPAN`` and rows with a null ``doc_id`` stay as they are, and rows
     that share a ``doc_id`` count as one document. Other columns are ignored; an empty table gives an empty one.
-    Strings are told apart by 128 bits of hash, those at the edges by 64.
+    Strings are told apart by 64 bits of hash within their bucket. A task sorts an eighth of a shuffle partition
+    at a time, so ``spark.sql.shuffle.partitions`` bounds its memory.
     """
-    found = repeated_runs(docs, megabytes).groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n"))
+    found = repeated_runs(docs, megabytes).groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")).hint("shuffle_hash")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
