@@ -94,7 +94,7 @@ def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     new[1:-1] = anchor[1:] != anchor[:-1]
     first = np.flatnonzero(inside[1:-1] & (new[:-1] | ~inside[:-2]))
     last = np.flatnonzero(inside[1:-1] & (new[1:] | ~inside[2:]))
-    return grams[anchor[first]], first, last - first + 1
+    return mixed(grams[anchor[first]]), first, last - first + 1  # least hashes are small, so they are spread anew
 
 
 def texts_of(batch: pa.RecordBatch) -> list[bytes]:
