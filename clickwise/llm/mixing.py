@@ -107,7 +107,11 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     )
 
 
-def mixed_corpus(docs: DataFrame, **settings) -> DataFrame:
-    """The mixed corpus itself: each row as often as the mix takes it, with the columns of ``docs``."""
+def mixed_corpus(docs: DataFrame, copy: str | None = None, **settings) -> DataFrame:
+    """The mixed corpus itself: each row as often as the mix takes it, with the columns of ``docs``.
+
+    ``copy`` names a further column that numbers the copies of a row from 1.
+    """
     taken = mix(docs, **settings).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    number = [F.col("number").alias(copy)] if copy else []
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("number")).select("row.*", *number)

@@ -32,13 +32,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them."""
-    return mixing.mixed_corpus(docs)
+    """Documents as often as the mix takes them; ``copy`` numbers the copies of each."""
+    return mixing.mixed_corpus(docs, copy="copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``doc_id, source, lang, ids``: the token ids of every document."""
-    encoded = subwords.encode_texts(docs, jobs.model_path(), seed=1, dropout=0.1)
+    encoded = subwords.encode_texts(docs, jobs.model_path(), seed=1, dropout=0.1, copy="copy")
     return encoded.select("row.doc_id", "row.source", "row.lang", "ids")
 
 

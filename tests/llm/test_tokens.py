@@ -1,8 +1,12 @@
 """Encoding, decoding and counting tokens against the tokenizer library."""
 
+import random
+
+import numpy as np
 import sentencepiece
 
 from clickwise.llm import token_counts
+from clickwise.llm.mixing import mixed_corpus
 from clickwise.llm.subwords import decode_ids, encode_texts, vocabulary
 
 
@@ -17,8 +21,8 @@ def test_without_dropout_ids_are_the_librarys(docs, rows, model_path):
     known = library(model_path)
     for r in encode_texts(docs, model_path, dropout=0.0).collect():
         assert r["ids"] == known.encode(r["row"]["text"] or "")
-    encode = vocabulary(open(model_path, "rb").read()).encoder(1, 0.0)
-    assert encode(ODD) == known.encode(ODD)
+    encode = vocabulary(open(model_path, "rb").read()).encoder(0.0)
+    assert encode(ODD, np.arange(len(ODD))).to_pylist() == known.encode(ODD)
 
 
 def test_dropout_varies_by_seed_and_decodes_to_the_text(docs, model_path):
@@ -31,7 +35,7 @@ def test_dropout_varies_by_seed_and_decodes_to_the_text(docs, model_path):
     known = vocabulary(open(model_path, "rb").read())
     for text in [*ODD, "a ▁ bar ▁▁"]:
         for dropout in (0.0, 0.5, 1.0):
-            assert known.decode(known.encoder(4, dropout)([text])[0]) == text
+            assert known.decode(known.encoder(dropout)([text], np.array([4]))[0].as_py()) == text
 
 
 def test_counts_match_and_are_stored_once(spark, docs, rows, no_docs, model_path, tmp_path, monkeypatch):
@@ -49,5 +53,22 @@ def test_counts_match_and_are_stored_once(spark, docs, rows, no_docs, model_path
 def test_units_segment_alike_alone_and_together(model_path):
     known = vocabulary(open(model_path, "rb").read())
     units = [" internationalisation", " straightforwardly", "réglementation", " " * 30, " aaaaaaaaaaaaaaaaaaaaaaaa", " THEORETICAL", "a"]
-    for seed in range(20):
-        assert known.segment_many(units, seed, 0.3) == [known.segment(u, seed, 0.3) for u in units]
+    draw = random.Random(5)
+    for _ in range(20):
+        skipped = [tuple(i for i in range(60) if draw.random() < 0.3) for _ in units]
+        ids, sizes, _ = known.segment_many(units, skipped)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [known.segment(u, s) for u, s in zip(units, skipped)]
+
+
+def test_each_occurrence_of_a_word_is_drawn_anew(spark, model_path):
+    text = " ".join(["internationalisation"] * 400)
+    docs = spark.createDataFrame([(i, text, "web") for i in range(2)], "doc_id long, text string, source string")
+    known = vocabulary(open(model_path, "rb").read())
+    copies = encode_texts(mixed_corpus(docs, copy="copy", share=2.0), model_path, copy="copy").collect()
+    assert sorted((r["row"]["doc_id"], r["row"]["copy"]) for r in copies) == [(0, 1), (0, 2), (1, 1), (1, 2)]
+    assert len({tuple(r["ids"]) for r in copies}) == 4
+    for r in copies:
+        words = "|".join(known.bytes_of[i].decode() for i in r["ids"]).split(" ")[1:]
+        assert len(set(words)) > 5
+    one_merge = known.encoder(0.1)(["a" + " a" * 9999], np.array([1]))[0].as_py()
+    assert 0.08 < (len(one_merge) - 10_000) / 10_000 < 0.12
