@@ -40,8 +40,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readable_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every text under a model of all documents labelled good and harmless, and who passes."""
-    trusted = read(spark, data_dir, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
-    return perplexity.classify(read(spark, data_dir, "documents"), trusted)
+    labels = read(spark, data_dir, "labels")
+    trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0")
+    return perplexity.classify(read(spark, data_dir, "documents"), trusted, labels.where("quality = 0"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ ORDER = 4
 SHARD = 1 << 22
 #: Bytes looked at together.
 CHUNK = 1 << 22
+#: Quantiles of trusted perplexities among which thresholds are chosen.
+QUANTILES = (0.9, 0.93, 0.95, 0.96, 0.97, 0.98, 0.985, 0.99, 0.995, 0.999)
 
 
 def grams(text: bytes) -> np.ndarray:
@@ -155,24 +157,43 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
     return parts[0].select("doc_id", "lang", "n_bytes", F.when(F.col("n_bytes") > 0, F.exp(-F.col("logp") / F.col("n_bytes"))).alias("perplexity"))
 
 
-def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) -> DataFrame:
+def best_limits(good: DataFrame, bad: DataFrame, quantile: float) -> DataFrame:
+    """``of, threshold`` for each language ``of`` in ``good``; both tables have ``of, perplexity``.
+
+    Of the ``QUANTILES`` of the good texts' perplexities, the one with the smallest sum of two shares is taken: good
+    texts above it and bad texts up to it. Without bad texts it is ``quantile``.
+    """
+    limits = good.groupBy("of").agg(
+        F.percentile_approx("perplexity", [*QUANTILES, quantile], 10_000).alias("limits"))
+    passing = bad.withColumnRenamed("of", "bad_of").join(limits, F.col("bad_of").eqNullSafe(F.col("of"))).groupBy("of").agg(
+        F.array(*[F.avg((F.col("perplexity") <= F.col("limits")[k]).cast("int")) for k in range(len(QUANTILES))]).alias("passing"))
+    errors = F.array(*[F.struct((F.col("passing")[k] + (1 - q)).alias("error"), F.col("limits")[k].alias("limit")) for k, q in enumerate(QUANTILES)])
+    passing = passing.withColumnRenamed("of", "bad_of")
+    return limits.join(passing, F.col("of").eqNullSafe(F.col("bad_of")), "left").select(
+        "of", F.when(F.col("passing").isNull(), F.col("limits")[len(QUANTILES)]).otherwise(F.array_min(errors)["limit"]).alias("threshold"))
+
+
+def classify(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None, quantile: float = 0.999) -> DataFrame:
     """Keep texts no more surprising than trusted ones: ``doc_id, lang, n_bytes, perplexity, threshold, kept``.
 
-    ``docs`` needs ``doc_id, text, lang``; ``trusted`` the ``doc_id`` of trusted documents among them. Four fifths
-    of these, by a hash of the id, train the model. A language's threshold is this quantile of the
-    perplexities of the others, which the model has not seen; languages without any, null
-    included, use the quantile over all. Null and empty texts have no
-    perplexity and are not kept. If nothing is trusted, all others are kept. Documents have distinct ids.
+    ``docs`` needs ``doc_id, text, lang``; ``trusted`` the ``doc_id`` of trusted documents among them, ``rejected`` that
+    of documents known to be bad. Four fifths of the trusted ones, by a hash of the id, train the model. A language's
+    threshold is the quantile of the others' perplexities that best tells them from the rejected ones, neither of which
+    the model has seen, so a few odd trusted texts don't let everything pass. It is ``quantile`` where nothing is
+    rejected. Languages without such trusted texts use the threshold over all. A null language is one of its
+    own. Null and empty texts have no perplexity and are not kept. If nothing is trusted, all others are kept.
+    Documents have distinct ids.
     """
     trusted = trusted.select("doc_id").distinct()
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     model = model_tables(count_grams(docs.select("doc_id", "text").join(trusted.where(~unseen).hint("shuffle_hash"), "doc_id", "left_semi")))
     scored = store(score(docs, model), "perplexity")
-    known = scored.join(trusted.where(unseen), "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
-    overall = known.agg(limit).first()[0]
-    limits = store(known.groupBy(F.col("lang").alias("of")).agg(limit), "perplexity-limits")
+    known = scored.where("perplexity IS NOT NULL").select("doc_id", F.col("lang").alias("of"), "perplexity")
+    good = store(known.join(trusted.where(unseen), "doc_id", "left_semi"), "perplexity-good")
+    bad = store(known.join(rejected, "doc_id", "left_semi") if rejected is not None else known.limit(0), "perplexity-bad")
+    overall = best_limits(*(t.withColumn("of", F.lit("all")) for t in (good, bad)), quantile).first()
+    limits = store(best_limits(good, bad, quantile), "perplexity-limits")
     limited = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn(
-        "threshold", F.coalesce("threshold", F.lit(overall).cast("double")))
+        "threshold", F.coalesce("threshold", F.lit(overall and overall["threshold"]).cast("double")))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return limited.select("doc_id", "lang", "n_bytes", "perplexity", "threshold", kept.alias("kept"))

@@ -62,6 +62,19 @@ def test_perplexity_tells_prose_from_junk(labelled, no_docs, monkeypatch):
         assert r["perplexity"] == pytest.approx(got[r["doc_id"]]["perplexity"])
 
 
+def test_odd_trusted_texts_do_not_let_repeated_words_pass(spark, labelled):
+    # Made-up junk: texts that repeat one word, and a few shouted texts that are trusted by mistake.
+    repeated = [(1000 + i, " ".join([word] * 120), ["en", "fr"][i % 2], 0) for i, word in enumerate(["tiou", "blan", "erthst", "nouer", "ouble", "stre"] * 20)]
+    odd = [(2000 + i, "THE!! TION$$$ " * 50, ["en", "fr"][i % 2], 1) for i in range(20)]
+    docs = labelled.where("quality = 1").union(spark.createDataFrame(repeated + odd, labelled.schema))
+    seen = docs.where("doc_id < 400 OR doc_id BETWEEN 1000 AND 1059 OR doc_id >= 2000 AND doc_id % 10 < 2")
+    judged = perplexity.classify(docs, seen.where("quality = 1"), seen.where("quality = 0")).where("doc_id < 2000").join(
+        seen, "doc_id", "left_anti").join(docs.select("doc_id", "quality"), "doc_id")
+    kept = {r["quality"]: r["share"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.05
+    assert kept[1] > 0.85
+
+
 def test_probabilities_after_a_context_add_up_to_one(labelled):
     model = perplexity.model_tables(perplexity.count_grams(labelled.where("quality = 1"))).toPandas()
     tables = [{k: perplexity.Lookup.of(*(part[part.length == k][c].to_numpy() for c in ("gram", value))) for k in lengths}
