@@ -126,6 +126,10 @@ def near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all columns of ``docs``."""
-    kept = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group, with all columns of ``docs``.
+
+    Of rows that repeat a ``doc_id``, one stays. Rows without an id can't be named as copies, so all of them stay.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    kept = near_duplicates(named).where("doc_id = component_id").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))

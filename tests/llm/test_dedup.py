@@ -92,6 +92,12 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(root.values()))
 
 
+def test_rows_without_an_id_stay_and_repeated_ids_stay_once(spark):
+    rows = [(None, "one clean text of its own"), (None, "another that nobody else has"), (4, "a row that is there twice"), (4, "a row that is there twice"), (5, "the last of these few rows")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(set(rows), key=str)
+
+
 def test_crowded_fingerprints_are_linked_by_single_bits(spark, monkeypatch):
     draw = np.random.default_rng(1)
     base = int(draw.integers(1 << 63))
