@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm import (line_dedup, mixing, near_dedup, nearest_vectors, perplexity, quality_rules, repeated_passages,
-                           sharding, subwords, token_counts)
+from clickwise.llm import (line_dedup, mixing, near_dedup, nearest_vectors, perplexity, quality_rules, ranked_search,
+                           repeated_passages, sharding, similar_texts, subwords, token_counts)
 from clickwise.llm.tables import read
 from clickwise.workspace import Workspace
 
@@ -88,3 +88,13 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every text without lines that an earlier document holds."""
     return line_dedup.drop_repeated_lines(read(spark, data_dir, "documents")).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document among those that share 85% of their five-word shingles, and who stays."""
+    return similar_texts.similar_groups(read(spark, data_dir, "documents"))
+
+
+def documents_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
