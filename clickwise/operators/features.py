@@ -141,25 +141,26 @@ def ctr_by_intent_peak(impressions: DataFrame) -> DataFrame:
     )
 
 
-def ctr_by_slice(impressions: DataFrame) -> DataFrame:
-    """Overall, mobile and per-raw-segment click-through rates in one aggregation.
+def ctr_by_dimensions(rows: DataFrame, dimensions: list[str], subsets: list[list[str]] | None = None) -> DataFrame:
+    """Click-through rate per combination of values, for each of ``subsets`` of the dimensions or for all of them.
 
-    Each row is expanded into the slices it belongs to and one grouped aggregate (with
-    map-side partial aggregation) computes all of them.
+    ``grouped_by`` names a row's dimensions, joined by commas; the others are NULL in it. So a NULL value and
+    "all values" stay apart. One aggregation computes all subsets, combining rows before the shuffle.
     """
-    slices = F.array(
-        F.struct(F.lit("overall").alias("slice"), F.lit(None).cast("string").alias("slice_value")),
-        F.struct(F.lit("segment").alias("slice"), F.col("segment").alias("slice_value")),
-        F.when(
-            ff.mobile("device_type") == 1,
-            F.struct(F.lit("mobile").alias("slice"), F.lit("mobile").alias("slice_value")),
-        ),
-    )
-    expanded = impressions.select(F.explode(F.filter(slices, lambda s: s.isNotNull())).alias("s"), "is_clicked")
-    return _with_ctr(
-        expanded.groupBy(F.col("s.slice").alias("slice"), F.col("s.slice_value").alias("slice_value"))
-        .agg(*_ctr_aggs())
-    )
+    subsets = [[d for i, d in enumerate(dimensions) if n >> i & 1] for n in range(1 << len(dimensions))] if subsets is None else subsets
+    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    grouped = rows.groupingSets([tuple(F.col(d) for d in own) for own in subsets], *dimensions)
+    return _with_ctr(grouped.agg(named.alias("grouped_by"), *_ctr_aggs())).select(
+        "grouped_by", *dimensions, "impressions", "labelled", "clicks", "ctr")
+
+
+def ctr_by_slice(impressions: DataFrame) -> DataFrame:
+    """Overall, mobile and per-raw-segment click-through rates in one aggregation."""
+    rows = impressions.select("segment", F.when(ff.mobile("device_type") == 1, "mobile").alias("mobile"), "is_clicked")
+    table = ctr_by_dimensions(rows, ["segment", "mobile"], [[], ["segment"], ["mobile"]])
+    return table.filter("grouped_by <> 'mobile' OR mobile IS NOT NULL").select(
+        F.when(F.col("grouped_by") == "", "overall").otherwise(F.col("grouped_by")).alias("slice"),
+        F.coalesce("segment", "mobile").alias("slice_value"), "impressions", "labelled", "clicks", "ctr")
 
 
 def ctr_by_hour_of_day(impressions: DataFrame) -> DataFrame:

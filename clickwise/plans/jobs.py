@@ -28,9 +28,10 @@ from clickwise.operators import metrics as mt
 from clickwise.operators import model as md
 from clickwise.operators import runs as rn
 from clickwise.operators.ordered import materialize
+from clickwise.operators.summaries import compare_stretches
 from clickwise.plans import batch
 from clickwise.sources import requests as rq
-from clickwise.sources.tables import read_named, table_path
+from clickwise.sources.tables import path_exists, read_named, table_path
 from clickwise.workspace import Workspace, tracking_root
 
 log = logging.getLogger(__name__)
@@ -83,6 +84,12 @@ def median_cpm_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.approx_median(read_named(spark, data_dir, "impressions"))
 
 
+def median_cpm_by_load(spark: SparkSession, data_dir: str, root: str | None = None,
+                       workspace: Workspace | None = None) -> DataFrame:
+    """The median CPM after each day of logged impressions, from a stored sketch of the days before."""
+    return batch.load_medians(read_named(spark, data_dir, "impressions"), (workspace or _ws(spark, "medians", root)).root)
+
+
 def median_cpm_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.exact_median(read_named(spark, data_dir, "impressions"))
 
@@ -95,6 +102,12 @@ def ctr_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.ctr_by_slice(read_named(spark, data_dir, "impressions"))
 
 
+def ctr_by_dimensions(spark: SparkSession, data_dir: str,
+                      dimensions: tuple[str, ...] = ("segment", "device_type", "site_category")) -> DataFrame:
+    """Click-through rate by every subset of the named columns, with subtotals and the overall rate."""
+    return fo.ctr_by_dimensions(read_named(spark, data_dir, "impressions"), list(dimensions))
+
+
 def ctr_by_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return fo.ctr_by_hour_of_day(read_named(spark, data_dir, "impressions"))
 
@@ -147,6 +160,14 @@ def rejected_requests(spark: SparkSession, data_dir: str, root: str | None = Non
     return spark.read.parquet(result.rejected_path)
 
 
+def ingest_request_files(spark: SparkSession, path: str, root: str | None = None,
+                         workspace: Workspace | None = None) -> DataFrame:
+    """Read bid requests from JSON lines in folders ``day=<date>`` under ``path``; keep the rest with their file."""
+    ws = workspace or _ws(spark, "request_files", root)
+    batch.ingest_lines(rq.read_lines(spark, path), "all", ws)
+    return batch.ingested_lines(spark, ws)
+
+
 def request_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _intents(spark, data_dir).select("request_id", "uid", "category")
 
@@ -394,6 +415,20 @@ def drift_by_segment(spark: SparkSession, data_dir: str, root: str | None = None
     return batch.save_report(report.select("of.segment", *report.columns[1:]), _report_path(spark, "drift_by_segment", root))
 
 
+def screen_impression_loads(spark: SparkSession, data_dir: str, root: str | None = None,
+                            workspace: Workspace | None = None) -> DataFrame:
+    """Compare each newly logged day of raw impressions with the week before it."""
+    return batch.screen_loads(read_named(spark, data_dir, "impressions"), (workspace or _ws(spark, "screening", root)).root)
+
+
+def drift_by_window(spark: SparkSession, data_dir: str, root: str | None = None, length: int = 7, before: int = 7,
+                    workspace: Workspace | None = None) -> DataFrame:
+    """Drift of every ``length`` days of logged impressions, overlapping, against the ``before`` days ahead of them."""
+    folder = (workspace or _ws(spark, "screening", root)).root
+    summaries = batch.summarize_loads(read_named(spark, data_dir, "impressions"), folder)
+    return compare_stretches(summaries, batch.SCREENED_CONTINUOUS, batch.SCREENED_TEXTS, length, before).withColumnRenamed("day", "last_day")
+
+
 # ---------------------------------------------------------------- model
 
 
@@ -496,13 +531,17 @@ def score_bids(spark: SparkSession, data_dir: str, root: str | None = None,
 def run_scored_bidder(spark: SparkSession, raw: DataFrame, source: str | None, ws: Workspace,
                       root: str | None = None) -> DataFrame:
     """Load the serving model once (refusing without one), quarantine invalid requests and
-    append one decision per valid request to the decisions table."""
+    append one decision per valid request to the decisions table. Requests that are in a table
+    already are not added again, so a run can be repeated."""
     _, model = _store(spark, root).load_serving_model(source=source)
     decoded = rq.decode(rq.one_per_request(raw))
-    rq.rejected(decoded).write.mode("append").parquet(ws.path("quarantine"))
     running = it.running_intent_profile(it.request_intent(rq.accepted(decoded)))
-    decisions = bd.bid_decisions(bd.serving_features(running), bd.model_scorer(model))
-    decisions.select(*bd.DECISION_COLUMNS).write.mode("append").parquet(ws.path("decisions"))
+    decisions = bd.bid_decisions(bd.serving_features(running), bd.model_scorer(model)).select(*bd.DECISION_COLUMNS)
+    for rows, table in ((rq.rejected(decoded), "quarantine"), (decisions, "decisions")):
+        path = ws.path(table)
+        if path_exists(spark, path):
+            rows = rows.join(spark.read.parquet(path).select("request_id"), "request_id", "left_anti").select(rows.columns)
+        rows.write.mode("append").parquet(path)
     return spark.read.parquet(ws.path("decisions"))
 
 

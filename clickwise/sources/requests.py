@@ -10,7 +10,7 @@ The same expressions serve batch tables and streams.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NUMERIC_JSON_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -92,3 +92,19 @@ def accepted(decoded: DataFrame) -> DataFrame:
 def rejected(decoded: DataFrame) -> DataFrame:
     """Invalid requests with the body exactly as received and the first failed check."""
     return decoded.filter(~F.col("valid")).select("request_id", "received_at", "body", "reason")
+
+
+def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """``day, file, line`` from text files in folders ``day=<date>``, as a table or a stream.
+
+    LF, CR or both end a line. Lines of only spaces and tabs are skipped.
+    """
+    reader = (spark.readStream if stream else spark.read).schema("value string, day date")
+    lines = reader.text(path).select("day", F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    return lines.filter(~F.col("line").rlike(r"^[ \t]*$"))
+
+
+def decode_lines(lines: DataFrame) -> DataFrame:
+    """Add ``accepted``, the decoded fields and ``reason`` to each line that holds a request body."""
+    return decode(lines, "line").select(
+        "day", "file", "line", F.col("valid").alias("accepted"), "email", "query", "floor_price", "site", "reason")

@@ -1,6 +1,12 @@
+import os
+import tempfile
+
 from pyspark.sql import functions as F
 
+from clickwise.plans import jobs
 from clickwise.sources import requests as rq
+from clickwise.streaming.jobs import stream_request_files
+from clickwise.workspace import Workspace
 
 
 def decode(spark, bodies):
@@ -53,3 +59,27 @@ def test_every_request_lands_once(spark, sf001):
     rej = rq.rejected(decoded).count()
     assert acc + rej == ids
     assert rq.rejected(decoded).filter(F.col("reason").isNull()).count() == 0
+
+
+def test_request_files_as_batch_and_stream(spark):
+    # Made-up request bodies, one of them with a line break and one cut off.
+    bodies = {"2024-03-01": ['{"email": "a@example.com", "query": "phone"}', '{"email": "a@example.com",\n"query": "x"}', " \t", "",
+                             '{"email": "b@example.com", "query": "é", "floor_price": 2}'],
+              "2024-03-02": ['{"email": "a@example.com", "que', '{"email": "a@example.com", "query": "phone"}']}
+    path = tempfile.mkdtemp(prefix="clickwise-lines-")
+    for day, lines in bodies.items():
+        os.mkdir(f"{path}/day={day}")
+        with open(f"{path}/day={day}/part.txt", "w", newline="") as f:
+            f.write("\r\n".join(lines) + "\r")
+    ws = Workspace.at(tempfile.mkdtemp(prefix="clickwise-ws-"))
+    rows = jobs.ingest_request_files(spark, path, workspace=ws)
+    got = {(str(r["day"]), r["line"]): r for r in rows.collect()}
+    lines = {(d, x) for d, own in bodies.items() for body in own for x in body.split("\n") if x.strip(" \t")}
+    assert set(got) == lines
+    assert all(k[1] in open(r["file"].removeprefix("file:")).read() for k, r in got.items())
+    assert {k[1]: (r["query"], r["floor_price"]) for k, r in got.items() if r["accepted"]} == {
+        bodies["2024-03-01"][0]: ("phone", None), bodies["2024-03-01"][4]: ("é", 2.0)}
+    assert spark.read.parquet(ws.path("quarantine")).filter("reason IS NULL OR file IS NULL").count() == 0
+    assert spark.read.parquet(ws.path("quarantine")).count() == 3
+    streamed = stream_request_files(spark, path, workspace=Workspace.at(tempfile.mkdtemp(prefix="clickwise-ws-")))
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, rows.select(streamed.columns).collect()))
