@@ -448,6 +448,20 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, root: str | None = No
     return _train(spark, data_dir, root, params).metrics
 
 
+def train_calibrated_model(spark: SparkSession, data_dir: str, root: str | None = None,
+                           params: md.TrainParams = md.TrainParams(isotonic=True)) -> DataFrame:
+    """Train the click model with isotonic calibration and compare its probabilities with the held-out click rates.
+
+    The run belongs to an experiment of its own; the bidder keeps its model until that one is chosen.
+    """
+    rows = _feature_rows(spark, data_dir)
+    trained = md.train_and_evaluate(rows, _store(spark, root), ["impression_id"], params, "click_rate_calibrated",
+                                    source=table_path(data_dir, "impressions"))
+    side = mt.split_label(F.col("impression_id"), params.test_size, params.seed)
+    test = rows.filter(F.col(LABEL).isNotNull() & (side == "test"))
+    return mt.band_table(md.predict(trained.model, test, keep=[LABEL]).withColumnRenamed(LABEL, "label"))
+
+
 #: Tree settings worth comparing, by name.
 SETTINGS = {
     "reference": md.TrainParams(),

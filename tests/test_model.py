@@ -5,9 +5,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from clickwise.functions.features import MODEL_INPUTS
 from clickwise.operators import metrics as mt
 from clickwise.operators import model as md
 from clickwise.plans import jobs
+from clickwise.workspace import Workspace
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +62,28 @@ def test_scoring_is_repeatable_and_bids_follow_proba(spark, sf001, root, trained
     assert pa == pb
 
 
+def test_a_repeated_bidder_run_adds_no_rows(spark, sf0001, root, trained, sf001):
+    ws = Workspace.at(tempfile.mkdtemp(prefix="clickwise-bids-"))
+    requests, source = spark.read.parquet(f"{sf0001}/bid_requests.parquet"), f"{sf001}/impressions.parquet"
+    first = jobs.run_scored_bidder(spark, requests.limit(100), source, ws, root).count()
+    twice = [jobs.run_scored_bidder(spark, requests, source, ws, root).select("request_id").collect() for _ in range(2)]
+    assert 0 < first < len(twice[0]) == len(twice[1]) == len(set(twice[1]))
+    quarantine = spark.read.parquet(ws.path("quarantine")).select("request_id").collect()
+    assert quarantine and len(set(quarantine)) == len(quarantine)
+
+
+def test_isotonic_calibration_follows_the_click_rate(spark):
+    draw = "rand(5) < if(ad_spend_cpm > 3, 0.2, if(ad_spend_cpm > 1.5, 0.06, 0.01))"
+    zeros = [f"0 AS {c}" for c in MODEL_INPUTS if c != "ad_spend_cpm"]
+    rows = spark.range(60_000).selectExpr("id", "rand(4) * 4 AS ad_spend_cpm", *zeros).selectExpr("*", f"int({draw}) AS is_clicked").persist()
+    store = md.TrackingStore(spark, tempfile.mkdtemp(prefix="clickwise-isotonic-"))
+    run = md.train_and_evaluate(rows, store, ["id"], md.TrainParams(isotonic=True, n_estimators=10, max_depth=3))
+    scored = md.predict(run.model, rows, keep=["is_clicked", "ad_spend_cpm"]).withColumnRenamed("is_clicked", "label")
+    bands = mt.band_table(scored).collect()
+    assert sum(r["test_rows"] for r in bands) == 60_000
+    assert all(abs(r["mean_proba"] - r["click_rate"]) < 0.25 * r["click_rate"] for r in bands if r["clicks"] >= 300)
+
+
 def test_calibration_bins_cover_the_test_rows(spark, sf001, root, trained):
     bins = sorted(jobs.click_model_calibration(spark, sf001, root=root).collect(), key=lambda r: r["bin"])
     assert sum(r["rows"] for r in bins) == trained["test_rows"]
