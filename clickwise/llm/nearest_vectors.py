@@ -57,40 +57,41 @@ class SortedLists:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best vectors for each query: ``query_id, rank, vec_id, score``.
 
-    Both tables have ``vec_id`` and ``vector``, an array of integers under 2**20 in size, so that sums are exact.
-    A vector is no candidate for a query with its own id. Equal scores rank by the smaller id, and
-    there are fewer rows if there are fewer candidates. Null ids and vectors, vectors with null
-    components and, in mixed tables, those of another length than the first query's take no part.
+    Both tables have ``vec_id`` and ``vector``, an array of integers. Scores are exact while they fit into a long.
+    A vector is no candidate for a query with its own id or of another length. Equal scores rank by the
+    smaller id, and there are fewer rows if there are fewer candidates. Null ids, null and empty vectors and
+    vectors with null components take no part.
     Repeated rows count once. If either table is empty, so is the result.
     """
-    whole = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
-    queries, vectors = (t.where(whole).select("vec_id", F.col("vector").cast("array<int>").alias("vector")).dropDuplicates(["vec_id"])
-                        for t in (queries, vectors))
-    first = queries.orderBy("vec_id").select(F.size("vector")).first()
-    length = F.size("vector") == (first[0] if first else -1)
+    whole = F.col("vec_id").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull())
+    queries, vectors = (t.where(whole).select("vec_id", F.col("vector").cast("array<long>").alias("vector"), F.size("vector").alias("length"))
+                        .dropDuplicates(["vec_id"]) for t in (queries, vectors))
 
     def blocks(table: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
-        table = store(table.where(length), f"nearest-{name}")
+        table = store(table, f"nearest-{name}")
         count = table.count() // size + 1
         dealt = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
         rows = F.collect_list(F.struct("vec_id", "vector"))
-        return table.groupBy(dealt.alias(f"{name}_block")).agg(rows.alias(name)), count
+        return table.groupBy("length", dealt.alias(f"{name}_block")).agg(rows.alias(name)), count
 
     asked, parts = blocks(queries, "queries", QUERIES)
     held, _ = blocks(vectors, "vectors", BLOCK)
-    # Every block of vectors meets every block of queries, one pair to a row.
-    pairs = held.withColumn("queries_block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(asked, "queries_block")
+    # Every block of vectors meets every block of queries of its length, one pair to a row.
+    pairs = held.withColumn("queries_block", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(asked, ["length", "queries_block"])
 
     def unpack(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
         values = rows.values
         ids, vector = values.field("vec_id").to_numpy(), values.field("vector")
-        return ids, vector.flatten().to_numpy().reshape(len(ids), -1).astype("f8")
+        return ids, vector.flatten().to_numpy().reshape(len(ids), -1)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for vectors_row, queries_row in zip(batch.column("vectors"), batch.column("queries")):
-                lists, found = SortedLists(*unpack(vectors_row)), []
-                for own, query in zip(*unpack(queries_row)):
+                (ids, held), (owns, asked) = unpack(vectors_row), unpack(queries_row)
+                # Doubles multiply faster and are exact for sums below 2**53.
+                exact = float(np.abs(held).max()) * float(np.abs(asked).max()) * held.shape[1] < 1 << 53
+                lists, found = SortedLists(ids, held.astype("f8" if exact else "i8")), []
+                for own, query in zip(owns, asked.astype("f8" if exact else "i8")):
                     ids, scores = lists.search(own, query, k)
                     found.append((np.full(len(ids), own), ids, scores))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
@@ -105,4 +106,4 @@ def scaled(vectors: DataFrame, column: str = "embedding", factor: int = 256) ->
     double = F.transform(column, lambda x: x.cast("double"))
     finite = ~F.exists(double, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return vectors.where(F.col(column).isNotNull() & finite).select(
-        "vec_id", F.transform(double, lambda x: F.floor(x * factor).cast("int")).alias("vector"))
+        "vec_id", F.transform(double, lambda x: F.floor(x * factor)).alias("vector"))

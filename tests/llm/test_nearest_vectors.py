@@ -26,3 +26,14 @@ def test_matches_full_scores(spark, monkeypatch):
     assert nearest(few, few).count() == 6
     assert nearest(table.limit(0), table).count() == 0
     assert nearest(table, table.limit(0)).count() == 0
+
+
+def test_mixed_lengths_and_large_components(spark):
+    rows = [(0, [1.0]), (1, [1e7, -3.0]), (2, [1e7, 2.0]), (3, [1.5, 4.0]), (4, []), (5, [2.0])]
+    table = scaled(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    whole = {i: [int(256 * x) for x in v] for i, v in rows}
+    want = []
+    for q in whole:
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q and v and len(v) == len(whole[q]))
+        want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(scores)]
+    assert sorted(map(tuple, nearest(table, table).collect())) == sorted(want)
