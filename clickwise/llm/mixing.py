@@ -20,9 +20,9 @@ from clickwise.llm.tables import count_words, store
 BITS, PASSES = 12, 5
 
 
-def point(doc_id: Column, seed: int) -> Column:
-    """The document's point: a hash of its id between 0 and 2**60."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 64 - BITS * PASSES)
+def point(doc_id: Column, text: Column, seed: int) -> Column:
+    """The document's point: a hash of its id, or of its text if it has none, between 0 and 2**60."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), text)), 64 - BITS * PASSES)
 
 
 def targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -89,9 +89,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     ``docs`` needs ``doc_id, text, source``; ``row`` is the whole input row as a struct, so further
     columns of any name pass through. Sizes are words. Null texts and texts without words have size
     0; a source with no words at all has target 0 and none of its documents is taken. A null source
-    is a source of its own. Repeated rows share one decision. An empty table gives an empty one.
+    is a source of its own. Repeated rows share one decision, as do rows without an id that are equal in text.
+    An empty table gives an empty one.
     """
-    at = point(F.col("doc_id"), seed)
+    at = point(F.col("doc_id"), F.col("text"), seed)
     sizes = store(docs.select("source", at.alias("point"), count_words(F.col("text")).alias("size")), "mix-sizes")
     goals = store(targets(sizes, weights, share, most), "mix-targets")
     limits = store(thresholds(sizes, goals), "mix-thresholds").select(
@@ -99,7 +100,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     # Both tables have one row for each source; Spark sees their size and broadcasts them if small.
     return (
         docs.select(F.struct("*").alias("row"))
-        .select("row", count_words(F.col("row.text")).alias("size"), point(F.col("row.doc_id"), seed).alias("point"))
+        .select("row", count_words(F.col("row.text")).alias("size"), point(F.col("row.doc_id"), F.col("row.text"), seed).alias("point"))
         .join(goals, F.col("row.source").eqNullSafe(F.col("source")))
         .join(limits, F.col("row.source").eqNullSafe(F.col("limited")), "left")
         .select("row", "size", "source_size", "target", F.coalesce(
@@ -110,8 +111,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
 def mixed_corpus(docs: DataFrame, copy: str | None = None, **settings) -> DataFrame:
     """The mixed corpus itself: each row as often as the mix takes it, with the columns of ``docs``.
 
-    ``copy`` names a further column that numbers the copies of a row from 1.
+    ``copy`` names a further column that numbers the copies of a row from 1, in place of one of that name in ``docs``.
     """
     taken = mix(docs, **settings).where("copies > 0")
     number = [F.col("number").alias(copy)] if copy else []
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("number")).select("row.*", *number)
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c != copy]
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("number")).select(*kept, *number)

@@ -65,3 +65,10 @@ def test_nothing_and_texts_without_words(no_docs, docs):
     blank = docs.where("text IS NULL OR text = ''")
     assert {(r["size"], r["target"], r["copies"]) for r in mix(blank).collect()} == {(0, 0.0, 0)}
     assert shard(blank).count() == 2
+
+
+def test_rows_without_an_id_are_taken_apart(spark):
+    docs = spark.range(1000).selectExpr("CAST(NULL AS long) AS doc_id", "concat_ws(' ', 'a few words', id) AS text", "'a' AS source", "1 AS copy")
+    got = mix(docs, share=1.3).collect()
+    assert abs(sum(r["size"] * r["copies"] for r in got) - got[0]["target"]) <= 4
+    assert mixed_corpus(docs, copy="copy").columns == ["doc_id", "text", "source", "copy"]
