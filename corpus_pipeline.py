@@ -20,9 +20,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one holds; ``n_chars`` follows the text."""
+    """Documents without lines that an earlier one holds; ``n_chars``, if there, follows the text."""
     cleaned = line_dedup.drop_repeated_lines(docs)
-    row = F.col("row").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text").cast("long"))
+    row = F.col("row").withField("text", F.col("kept_text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(F.when(F.col("n_dropped") > 0, row).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
@@ -32,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them; ``copy`` numbers the copies of each."""
+    """Documents as often as the mix takes them; ``copy`` numbers the copies of each, replacing such a column."""
     return mixing.mixed_corpus(docs, copy="copy")
 
 
