@@ -2,14 +2,18 @@
 
 The model predicts each UTF-8 byte from the ``ORDER - 1`` bytes before it. Counts are summed over all
 trusted texts; discounts, continuation counts and interpolated probabilities are joins and sums of
-count tables. To score texts, the tables are divided by the byte before the predicted one into
+count tables. A text that says the same again and again is as likely as any to a model that looks back
+a few bytes, so runs of ``PHRASE`` words that a text repeats add to its score. To score texts, the tables are divided by the byte before the predicted one into
 shards of bounded size. Each shard scores the bytes it knows about, and a text's parts are added up.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from math import lgamma
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,8 @@ from clickwise.llm.lookup import Lookup
 from clickwise.llm.tables import store
 
 ORDER = 4
+#: Words of a phrase whose repeats count.
+PHRASE = 3
 #: Rows of the tables in one shard, unless a single preceding byte has more.
 SHARD = 1 << 22
 #: Bytes looked at together.
@@ -38,6 +44,16 @@ def texts_of(batch: pa.RecordBatch) -> list[bytes]:
     return [t.as_py() or b"" for t in batch.column("text").cast(pa.binary())]
 
 
+def repetition(text: bytes) -> float:
+    """How much less likely a text's phrases are for being repeated, as a log-probability for each word.
+
+    Of ``n`` equal phrases in a text, each can stand in the place of the others: n! orders give the same text.
+    """
+    words = text.split()
+    counts = Counter(zip(*(words[i:] for i in range(PHRASE))))
+    return sum(lgamma(n + 1) for n in counts.values() if n > 1) / max(1, len(words))
+
+
 def count_grams(texts: DataFrame) -> DataFrame:
     """``gram, n`` over all texts."""
 
@@ -146,14 +162,18 @@ def score(docs: DataFrame, model: DataFrame) -> DataFrame:
                         if high - low < 256:
                             keys = keys[(keys >> 8 & 255 >= low) & (keys >> 8 & 255 < high)]
                         total += log_probabilities(keys, *shard.value).sum()
-                    sums.append(total)
+                    # Each shard adds its bytes; what concerns the whole text is added once.
+                    sums.append(total - (repetition(text) * len(text) if low == 0 else 0.0))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("lang"), pa.array([len(t) for t in texts_of(batch)], pa.int64()), pa.array(sums, pa.float64())],
-                    ["doc_id", "lang", "n_bytes", "logp"])
-
-        parts.append(docs.select("doc_id", "lang", "text").mapInArrow(scan, "doc_id long, lang string, n_bytes long, logp double"))
-    if len(parts) > 1:
-        parts = [reduce(DataFrame.union, parts).groupBy("doc_id", "lang", "n_bytes").agg(F.sum("logp").alias("logp"))]
+                    [*(batch.column(c) for c in ("doc_id", "lang", "same")), pa.array([len(t) for t in texts_of(batch)], pa.int64()), pa.array(sums, pa.float64())],
+                    ["doc_id", "lang", "same", "n_bytes", "logp"])
+
+        texts = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("same"))
+        parts.append(texts.mapInArrow(scan, "doc_id long, lang string, same long, n_bytes long, logp double"))
+    if len(parts) > 1:  # equal rows are added up together and parted again
+        summed = reduce(DataFrame.union, parts).groupBy("doc_id", "lang", "same", "n_bytes").agg(
+            F.sum("logp").alias("all"), (F.count("*") / len(parts)).cast("int").alias("rows"))
+        parts = [summed.select("doc_id", "lang", "n_bytes", F.explode(F.array_repeat(F.col("all") / F.col("rows"), F.col("rows"))).alias("logp"))]
     return parts[0].select("doc_id", "lang", "n_bytes", F.when(F.col("n_bytes") > 0, F.exp(-F.col("logp") / F.col("n_bytes"))).alias("perplexity"))
 
 
@@ -161,16 +181,18 @@ def best_limits(good: DataFrame, bad: DataFrame, quantile: float) -> DataFrame:
     """``of, threshold`` for each language ``of`` in ``good``; both tables have ``of, perplexity``.
 
     Of the ``QUANTILES`` of the good texts' perplexities, the one with the smallest sum of two shares is taken: good
-    texts above it and bad texts up to it. Without bad texts it is ``quantile``.
+    texts above it and bad texts up to it. Without bad texts it is ``quantile`` of a log-normal curve through the
+    median and the ninth decile, which few texts are enough for and a few odd ones don't move.
     """
-    limits = good.groupBy("of").agg(
-        F.percentile_approx("perplexity", [*QUANTILES, quantile], 10_000).alias("limits"))
+    limits = good.groupBy("of").agg(F.percentile_approx("perplexity", [*QUANTILES, 0.5], 10_000).alias("limits"))
+    middle, high = F.log(F.col("limits")[len(QUANTILES)]), F.log(F.col("limits")[QUANTILES.index(0.9)])
+    steps = NormalDist().inv_cdf(quantile) / NormalDist().inv_cdf(0.9)
     passing = bad.withColumnRenamed("of", "bad_of").join(limits, F.col("bad_of").eqNullSafe(F.col("of"))).groupBy("of").agg(
         F.array(*[F.avg((F.col("perplexity") <= F.col("limits")[k]).cast("int")) for k in range(len(QUANTILES))]).alias("passing"))
     errors = F.array(*[F.struct((F.col("passing")[k] + (1 - q)).alias("error"), F.col("limits")[k].alias("limit")) for k, q in enumerate(QUANTILES)])
     passing = passing.withColumnRenamed("of", "bad_of")
     return limits.join(passing, F.col("of").eqNullSafe(F.col("bad_of")), "left").select(
-        "of", F.when(F.col("passing").isNull(), F.col("limits")[len(QUANTILES)]).otherwise(F.array_min(errors)["limit"]).alias("threshold"))
+        "of", F.when(F.col("passing").isNull(), F.exp(middle + steps * (high - middle))).otherwise(F.array_min(errors)["limit"]).alias("threshold"))
 
 
 def classify(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None, quantile: float = 0.999) -> DataFrame:
@@ -182,7 +204,7 @@ def classify(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = N
     the model has seen, so a few odd trusted texts don't let everything pass. It is ``quantile`` where nothing is
     rejected. Languages without such trusted texts use the threshold over all. A null language is one of its
     own. Null and empty texts have no perplexity and are not kept. If nothing is trusted, all others are kept.
-    Documents have distinct ids.
+    Repeated rows stay, each with its own verdict.
     """
     trusted = trusted.select("doc_id").distinct()
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0

@@ -90,3 +90,12 @@ def test_odd_texts_have_a_verdict(docs):
     got = {r["doc_id"]: r for r in perplexity.classify(docs, docs.where("doc_id > 60")).collect()}
     assert len(got) == docs.count()
     assert got[0]["perplexity"] is None and not got[0]["kept"]
+
+
+def test_repeated_rows_stay_apart_in_every_number_of_shards(labelled, monkeypatch):
+    twice = labelled.where("doc_id < 60").union(labelled.where("doc_id < 3"))
+    trusted, found = labelled.where("quality = 1 AND doc_id < 60"), []
+    for size in (perplexity.SHARD, 50):
+        monkeypatch.setattr(perplexity, "SHARD", size)
+        found.append(sorted((r["doc_id"], round(r["perplexity"], 6)) for r in perplexity.classify(twice, trusted).collect()))
+    assert found[0] == found[1] and len(found[0]) == 63
