@@ -76,6 +76,7 @@ class Vocabulary:
             else:
                 self.ids[piece] = i
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
+        self.pieces = pa.array([*self.bytes_of, *(b[1:] for b in self.bytes_of)], pa.binary())
         self.costs = np.array([-known.get_score(i) for i in range(known.get_piece_size())])
         pairs = {self.ids[p[:k]] << 32 | self.ids[p[k:]]: i for p, i in self.ids.items() for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids}
         self.merges = Lookup.of(np.array(list(pairs)), np.array(list(pairs.values()), "f8"))
@@ -204,6 +205,21 @@ class Vocabulary:
         """The text of a sequence of ids, without the space that encoding puts in front."""
         return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode(errors="replace")
 
+    def decode_many(self, ids: pa.ListArray) -> pa.Array:
+        """The same for many sequences at once; a null one is an empty text."""
+        sizes = ids.value_lengths().fill_null(0).to_numpy()
+        ends = np.cumsum(sizes)
+        flat = ids.flatten().to_numpy().astype("i8")
+        flat[(ends - sizes)[sizes > 0]] += len(self.bytes_of)  # first pieces lose the space in front
+        joined = self.pieces.take(pa.array(flat))
+        _, offsets, data = joined.buffers()
+        bounds = np.frombuffer(offsets, "i4")[:len(joined) + 1][np.r_[0, ends]] if len(joined) else np.zeros(len(ids) + 1, "i4")
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds.tobytes()), data])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # ids that no text gives
+            return pa.array([self.decode(i or []) for i in ids.to_pylist()], pa.string())
+
 
 class Segmentations:
     """Segmentations of short units, each found once for the steps that it skips."""
@@ -304,6 +320,6 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([vocabulary(model).decode(i.as_py() or []) for i in ids], pa.string())
+        return vocabulary(model).decode_many(ids)
 
     return encoded.withColumn("decoded", decode("ids"))

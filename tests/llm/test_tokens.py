@@ -72,3 +72,12 @@ def test_each_occurrence_of_a_word_is_drawn_anew(spark, model_path):
         assert len(set(words)) > 5
     one_merge = known.encoder(0.1)(["a" + " a" * 9999], np.array([1]))[0].as_py()
     assert 0.08 < (len(one_merge) - 10_000) / 10_000 < 0.12
+
+
+def test_ids_from_elsewhere_and_empty_tables(spark, no_docs, model_path):
+    known = vocabulary(open(model_path, "rb").read())
+    broken = [known.byte_ids[32], known.byte_ids[0xC3]]  # a character cut in two
+    fine = known.encoder(0.2)(["some text"], np.array([1]))[0].as_py()
+    table = spark.createDataFrame([(1, broken), (2, None), (3, []), (4, fine)], "doc_id long, ids array<int>")
+    assert {r["doc_id"]: r["decoded"] for r in decode_ids(table, model_path).collect()} == {1: "\ufffd", 2: "", 3: "", 4: "some text"}
+    assert decode_ids(encode_texts(no_docs, model_path), model_path).count() == 0
