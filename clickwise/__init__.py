@@ -10,7 +10,7 @@ Layout:
 - ``sources``: table readers with schema checks, the JSON bid-request decoder and sinks.
 - ``functions``: column expressions (flags, intent rules, scores, formatting, statistics).
 - ``operators``: DataFrame-to-DataFrame jobs (features, intent, bidding, feature store,
-  metrics, model, runs, drift).
+  metrics, model, runs, drift, stored summaries).
 - ``plans``: end-to-end jobs that chain operators and write their tables.
 - ``streaming``: the same jobs over ``readStream`` with checkpointed state.
 """
