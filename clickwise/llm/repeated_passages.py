@@ -8,7 +8,8 @@ from the most significant digit down:
    hash. Neighbouring strings mostly share an anchor, so they travel as one run of about 17, which needs
    little more room than a single one. Anchors seen only once are left out by a Bloom filter before
    anything is shuffled, and runs that an earlier text beside them holds whole are settled on the spot.
-2. Within a bucket of anchors, the strings themselves are sorted.
+2. Within a bucket of anchors, the strings are sorted by their own bytes, eight at a time. Only strings that
+   are still equal to another go on to the next digit, so what is left after the last one is repeated.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ CHUNK = 1 << 20
 POSITION = 24
 #: Buckets of anchors for each shuffle partition; a task sorts one at a time.
 BUCKETS = 8
+#: Bytes of a digit of the sort within a bucket.
+DIGIT = 8
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -111,6 +114,27 @@ def group_min(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least
 
 
+def equal_strings(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For the string of ``SPAN`` bytes at each place ``at``, the number of one that is equal to it, the same for all equal ones."""
+    equal, order, new = np.arange(len(at)), np.arange(len(at)), np.arange(len(at)) == 0
+    digits = np.ndarray(max(0, len(data) - DIGIT + 1), "u8", np.ascontiguousarray(data), strides=(1,))
+    for depth in [*range(0, SPAN - DIGIT, DIGIT), SPAN - DIGIT]:
+        if not len(order):
+            break
+        digit, group = digits[at[order] + depth], np.cumsum(new) - 1
+        differs = np.flatnonzero((digit[1:] != digit[:-1]) & ~new[1:]) + 1
+        split = np.zeros(group[-1] + 1, bool)
+        split[group[differs]] = True
+        own = np.flatnonzero(split[group])  # groups with one digit are in order
+        inner = own[np.lexsort((digit[own], group[own]))]
+        order[own], digit[own] = order[inner], digit[inner]
+        new[1:] |= digit[1:] != digit[:-1]
+        tied = ~(new & np.r_[new[1:], True])
+        order, new = order[tied], new[tied]
+    equal[order] = order[new][np.cumsum(new) - 1]
+    return equal
+
+
 def spread(first: np.ndarray, n: np.ndarray) -> np.ndarray:
     """The numbers ``first, first + 1, ...``, ``n`` of them, for each pair."""
     return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -145,8 +169,7 @@ def settle(table: pa.Table) -> pa.Table:
     if len(size):
         run = np.repeat(np.arange(len(size)), size)
         start = np.cumsum(size + SPAN - 1) - size - SPAN + 1
-        string = hash_strings(data, SPAN)[spread(start, size)]
-        late = np.flatnonzero(open_ids[run] > group_min(string, open_ids[run]))
+        late = np.flatnonzero(open_ids[run] > group_min(equal_strings(data, spread(start, size)), open_ids[run]))
         new = np.flatnonzero(np.r_[True, (np.diff(late) > 1) | (np.diff(run[late]) > 0)][:len(late)])
         head = late[new]
         ids = np.r_[ids, open_ids[run[head]]]
@@ -177,8 +200,9 @@ def repeated_runs(docs: DataFrame, megabytes: int) -> DataFrame:
                 anchor, first, n = anchor[again], first[again], n[again]
                 piece = np.searchsorted(ends, first, "right")
                 at, doc_id = first - np.r_[0, ends[:-1]][piece] + offset[piece], ids[index[piece]]
-                string = hash_strings(data, SPAN)
-                late = doc_id > group_min(mixed(string[first] + np.uint64(BASE) * string[first + n - 1]), doc_id)
+                # Runs are shorter than a string, so the first and the last string cover them.
+                whole = (equal_strings(data, first) * len(first) + equal_strings(data, first + n - 1)) * SPAN + n
+                late = doc_id > group_min(whole, doc_id)
                 # Settled runs go anywhere, so that a passage of many documents does not crowd its bucket.
                 for bucket, settled, own in (anchor % buckets, False, ~late), (mixed(doc_id.astype("u8")) % buckets, True, late):
                     yield parcels(bucket[own].astype("i4"), settled, doc_id[own], at[own], n[own], data, first[own])
@@ -205,7 +229,7 @@ def drop_repeated_passages(docs: DataFrame, megabytes: int = 32) -> DataFrame:
     id; overlaps count, and strings are judged on the input. ``n_spans`` counts unbroken removed runs.
     A null text is empty. Texts shorter than ``SPAN`` and rows with a null ``doc_id`` stay as they are, and rows
     that share a ``doc_id`` count as one document. Other columns are ignored; an empty table gives an empty one.
-    Strings are told apart by 64 bits of hash within their bucket. A task sorts an eighth of a shuffle partition
+    Strings are compared byte by byte; hashes only choose their bucket. A task sorts an eighth of a shuffle partition
     at a time, so ``spark.sql.shuffle.partitions`` bounds its memory.
     """
     found = repeated_runs(docs, megabytes).groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("n").alias("n")).hint("shuffle_hash")

@@ -5,12 +5,14 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from clickwise.llm import bloom, near_dedup
+from clickwise.llm import repeated_passages as rp
 from clickwise.llm.line_dedup import drop_repeated_lines
 from clickwise.llm.near_dedup import components, drop_near_duplicates, fingerprint, links, near_duplicates
-from clickwise.llm.repeated_passages import SPAN, drop_repeated_passages
+from clickwise.llm.repeated_passages import SPAN, drop_repeated_passages, equal_strings
 
 
 def lower(s):
@@ -50,9 +52,29 @@ def test_repeated_passages_go_byte_by_byte(docs, rows):
     assert got == want
 
 
-def test_texts_longer_than_a_chunk_lose_their_repeats(spark, monkeypatch):
-    from clickwise.llm import repeated_passages as rp
+def test_equal_strings_are_found_by_their_bytes():
+    draw = np.random.default_rng(4)
+    data = np.frombuffer(b"".join(draw.choice([b"ab" * 20, b"a" * 30, b"abc", b"b" * 9], 400)), "u1")
+    at = draw.permutation(len(data) - SPAN + 1)
+    strings = [data[p:p + SPAN].tobytes() for p in at]
+    equal = equal_strings(data, at)
+    assert [strings[e] for e in equal] == strings
+    assert len(set(equal)) == len(set(strings)) < len(strings)
+    assert len(equal_strings(data[:3], at[:0])) == 0
+
+
+def test_strings_that_share_a_bucket_are_told_apart():
+    texts = [hashlib.shake_128(bytes([i // 2])).hexdigest(60).encode() + bytes([65 + i]) * 60 for i in range(12)]
+    (data, ends, index, offset), = rp.pieces([], texts)
+    _, first, n = rp.runs(data, ends)
+    doc_id = np.searchsorted(ends, first, "right")
+    start = np.r_[0, ends][doc_id]
+    one = rp.parcels(np.zeros(len(first), "i4"), False, doc_id, first - start, n, data, first)
+    found = rp.settle(pa.Table.from_batches([one])).to_pylist()
+    assert {(r["doc_id"], r["at"] + i) for r in found for i in range(r["n"])} == {(i, p) for i in range(1, 12, 2) for p in range(120 - SPAN + 1)}
 
+
+def test_texts_longer_than_a_chunk_lose_their_repeats(spark, monkeypatch):
     passage = hashlib.shake_128(b"p").hexdigest(400)
     long = " ".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(20_000))
     at = rp.CHUNK - 300  # across the first cut
