@@ -1,180 +1,229 @@
 """Score texts by a modified Kneser-Ney model of trusted text and keep those that read like it.
 
-The model predicts each UTF-8 byte from the ``ORDER - 1`` bytes before it. Counts are summed over all
-trusted texts; discounts, continuation counts and interpolated probabilities are joins and sums of
-count tables. A text that says the same again and again is as likely as any to a model that looks back
-a few bytes, so runs of ``PHRASE`` words that a text repeats add to its score. To score texts, the tables are divided by the byte before the predicted one into
-shards of bounded size. Each shard scores the bytes it knows about, and a text's parts are added up.
+The model predicts each word from the one before it. Words are numbered by a hash of ``BITS`` bits, so what is
+known of single words (how often one leads a pair, how many words it follows) has a fixed greatest size, and every
+worker holds it. Pairs of words have no such bound. Their counts stay in shards by a hash of the pair. To score
+texts, their pairs are sent to the shards and joined to the counts there, and each text's parts are added up. No pair
+is frequent enough to crowd a shard, since a text sends each of its pairs once.
+
+A text that says the same again and again can be as likely as any other, so runs of ``PHRASE`` words that
+a text repeats add to its score.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from dataclasses import dataclass
 from math import lgamma
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.lookup import Lookup
 from clickwise.llm.tables import store
 
-ORDER = 4
+#: Bits of a word's number.
+BITS = 21
+WORDS = 1 << BITS
 #: Words of a phrase whose repeats count.
 PHRASE = 3
-#: Rows of the tables in one shard, unless a single preceding byte has more.
-SHARD = 1 << 22
-#: Bytes looked at together.
-CHUNK = 1 << 22
+#: Words looked at together, unless a single text has more.
+CHUNK = 1 << 20
 #: Quantiles of trusted perplexities among which thresholds are chosen.
 QUANTILES = (0.9, 0.93, 0.95, 0.96, 0.97, 0.98, 0.985, 0.99, 0.995, 0.999)
 
 
-def grams(text: bytes) -> np.ndarray:
-    """The ``ORDER`` bytes up to each byte of a text as one number; line ends stand before the start."""
-    data = np.frombuffer(b"\n" * (ORDER - 1) + text, "u1").astype("i8")
-    return reduce(lambda done, i: done << 8 | data[i:len(data) - ORDER + 1 + i], range(ORDER), np.zeros(len(text), "i8"))
+def numbered(text: bytes) -> np.ndarray:
+    """The numbers of a text's words, after that of a line end."""
+    return np.array([xxhash.xxh3_64_intdigest(w) & (WORDS - 1) for w in (b"\n", *text.split())], "i8")
 
 
-def texts_of(batch: pa.RecordBatch) -> list[bytes]:
-    return [t.as_py() or b"" for t in batch.column("text").cast(pa.binary())]
+def pairs(words: np.ndarray) -> np.ndarray:
+    """Each word with the one before it, as one number."""
+    return words[:-1] << BITS | words[1:]
 
 
-def repetition(text: bytes) -> float:
+def repetition(words: np.ndarray) -> float:
     """How much less likely a text's phrases are for being repeated, as a log-probability for each word.
 
     Of ``n`` equal phrases in a text, each can stand in the place of the others: n! orders give the same text.
     """
-    words = text.split()
-    counts = Counter(zip(*(words[i:] for i in range(PHRASE))))
-    return sum(lgamma(n + 1) for n in counts.values() if n > 1) / max(1, len(words))
+    if len(words) <= PHRASE:
+        return 0.0
+    phrases = pairs(words)[1:-1] * 0x9E3779B97F4A7C1 + words[PHRASE:]
+    counts = np.unique(phrases, return_counts=True)[1]
+    return sum(lgamma(n + 1) for n in counts[counts > 1]) / (len(words) - 1)
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """``gram, n`` over all texts."""
+def texts_of(batch: pa.RecordBatch) -> Iterator[bytes]:
+    return (t.as_py() or b"" for t in batch.column("text").cast(pa.binary()))
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Compress columns of one length, the first of them sorted; equal bytes of neighbours lie together."""
+    columns = (np.diff(columns[0], prepend=0), *columns[1:])
+    return zstandard.compress(b"".join(np.ascontiguousarray(c).view("u1").reshape(-1, c.itemsize).T.tobytes() for c in columns))
+
+
+def unpack(body: bytes, *kinds: str) -> list[np.ndarray]:
+    """The columns of ``pack``, given their types."""
+    data, sizes = np.frombuffer(zstandard.decompress(body), "u1"), [np.dtype(k).itemsize for k in kinds]
+    parts = np.split(data, np.cumsum(sizes)[:-1] * (len(data) // sum(sizes)))
+    columns = [np.ascontiguousarray(p.reshape(size, -1).T).view(kind).ravel() for p, size, kind in zip(parts, sizes, kinds)]
+    return [np.cumsum(columns[0]), *columns[1:]]
+
+
+def by_shard(shards: int, pair: np.ndarray, *more: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each shard with the pairs that belong there, and what goes with them."""
+    shard = ((pair.astype("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(shards)
+    order = np.lexsort((pair, shard))
+    for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []:
+        yield int(shard[own[0]]), pack(*(c[own] for c in (pair, *more)))
+
+
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Numbered words of about ``CHUNK`` words of texts, with the hashes that name the texts."""
+    names, held, size = [], [], 0
+    for batch in batches:
+        for name, text in zip(batch.column("same").to_pylist(), texts_of(batch)):
+            names.append(name)
+            held.append(numbered(text))
+            size += len(held[-1])
+            if size >= CHUNK:
+                yield names, held
+                names, held, size = [], [], 0
+    if held:
+        yield names, held
+
+
+def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
+    """``shard, body, seen``: packed pairs with their counts, and how many pairs were seen 1, 2, 3 and 4 times."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, size = [], 0
-            for k, text in enumerate(own := texts_of(batch)):
-                held.append(grams(text))
-                size += len(text)
-                if size >= CHUNK or k == len(own) - 1:
-                    gram, n = np.unique(np.concatenate(held), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n)], ["gram", "n"])
-                    held, size = [], 0
-
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def discount(counts: DataFrame) -> Column:
-    """What modified Kneser-Ney takes from a count ``n``, by how many counts are 1, 2, 3 and 4."""
-    row = counts.agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)]).first()
-    n = [max(1, x) for x in row]
+        for _, held in chunks(batches):
+            pair, n = np.unique(np.concatenate([pairs(w) for w in held]), return_counts=True)
+            rows = list(by_shard(shards, pair, n.astype("u4")))
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["shard", "body"])
+
+    def add(table: pa.Table) -> pa.Table:
+        parts = [unpack(body, "i8", "u4") for body in table.column("body").to_pylist()]
+        pair, at = np.unique(np.concatenate([p for p, _ in parts]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([n for _, n in parts])).astype("u4")
+        return pa.table({"shard": table.column("shard")[:1], "body": pa.array([pack(pair, n)], pa.binary()),
+                         "seen": pa.array([np.bincount(np.minimum(n, 5), minlength=6)[1:5]], pa.list_(pa.int64()))})
+
+    counted = texts.select("text", F.xxhash64("text").alias("same")).mapInArrow(count, "shard int, body binary")
+    return store(counted.groupBy("shard").applyInArrow(add, "shard int, body binary, seen array<long>"), "pair-counts")
+
+
+def discounts(seen: Iterable[int]) -> np.ndarray:
+    """What modified Kneser-Ney takes from a count of 0, 1, 2 and more, by how many counts are 1, 2, 3 and 4."""
+    n = [max(1, x or 0) for x in seen]
     share = n[0] / (n[0] + 2 * n[1])
-    taken = [min(i, max(0.1, i - (i + 1) * share * n[i] / n[i - 1])) for i in (1, 2, 3)]
-    return F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
+    return np.array([0.0, *(min(i, max(0.1, i - (i + 1) * share * n[i] / n[i - 1])) for i in (1, 2, 3))])
 
 
-def model_tables(counts: DataFrame) -> DataFrame:
-    """``length, gram, logp, backoff`` for all orders, from the counts of the longest.
+@dataclass(frozen=True)
+class Words:
+    """What is known of every word: three arrays by its number, and the discounts of pairs."""
 
-    Rows with ``logp`` give the probability of a gram's last byte after the others. Rows with ``backoff``
-    give the factor for what was never seen after a context of ``length`` bytes.
-    """
-    by_length = {ORDER: store(counts, "model-counts")}
-    for length in range(ORDER - 1, 0, -1):  # in how many contexts, not how often, shorter grams were seen
-        shorter = F.col("gram").bitwiseAND((1 << 8 * length) - 1)
-        by_length[length] = store(by_length[length + 1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")), "model-counts")
-    lower, tables = None, []
-    for length, table in sorted(by_length.items()):
-        context = F.shiftrightunsigned("gram", 8)
-        table = table.withColumn("context", context).withColumn("taken", discount(table))
-        held = table.groupBy("context").agg(F.sum("n").alias("all"), (F.sum("taken") / F.sum("n")).alias("backoff"))
-        table = table.join(held, "context").withColumn("own", (F.col("n") - F.col("taken")) / F.col("all"))
-        if lower is None:
-            table = table.withColumn("p", F.col("own") + F.col("backoff") / 256)
-        else:
-            rest = lower.select(F.col("gram").alias("rest"), F.col("p").alias("less"))
-            table = table.join(rest, F.col("gram").bitwiseAND((1 << 8 * (length - 1)) - 1) == F.col("rest"))
-            table = table.withColumn("p", F.col("own") + F.col("backoff") * F.col("less"))
-        lower = store(table.select("gram", "p"), "model-order")
-        tables.append(lower.select(F.lit(length).alias("length"), "gram", F.log("p").alias("logp"), F.lit(None).cast("double").alias("backoff")))
-        tables.append(held.select(F.lit(length - 1), F.col("context"), F.lit(None).cast("double"), F.log("backoff")))
-    return store(reduce(DataFrame.union, tables), "model")
-
-
-def log_probabilities(keys: np.ndarray, logp: dict[int, Lookup], backoff: dict[int, Lookup]) -> np.ndarray:
-    """Log-probability of each gram's last byte, from the longest known gram and the factors above it."""
-    total, left = np.zeros(len(keys)), np.arange(len(keys))
-    for length in range(ORDER, 0, -1):
-        gram = keys[left] & ((1 << 8 * length) - 1)
-        found = logp[length](gram)
-        missing = np.isnan(found)
-        total[left[~missing]] += found[~missing]
-        left, gram = left[missing], gram[missing]
-        if not len(left):
-            return total
-        total[left] += np.nan_to_num(backoff[length - 1](gram >> 8), nan=0.0)
-    total[left] += -np.log(256)
-    return total
-
-
-def shards(model: DataFrame) -> list[tuple[int, int]]:
-    """Ranges of preceding bytes with about ``SHARD`` rows of the model each."""
-    sizes = dict(model.where("length > 1 OR backoff IS NOT NULL").groupBy(before(model).alias("b")).count().collect())  # at most 256
-    ranges, start, held = [], 0, 0
-    for byte in range(256):
-        if held and held + sizes.get(byte, 0) > SHARD:
-            ranges, start, held = [*ranges, (start, byte)], byte, 0
-        held += sizes.get(byte, 0)
-    return [*ranges, (start, 256)]
-
-
-def before(model: DataFrame) -> Column:
-    """The byte before the predicted one: a gram's last but one, a context's last."""
-    return F.when(model.backoff.isNull(), F.shiftrightunsigned("gram", 8)).otherwise(F.col("gram")).bitwiseAND(255)
-
-
-def score(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """``doc_id, lang, n_bytes, perplexity`` for every row; null for texts without bytes."""
-    parts = []
-    for low, high in shards(model):
-        table = model.where((before(model) >= low) & (before(model) < high) | (F.col("length") <= 1) & (F.col("backoff").isNull() | (F.col("length") == 0))).toArrow()
-        length, gram, logp, backoff = (table.column(c).to_numpy() for c in ("length", "gram", "logp", "backoff"))
-        known, factor = ~np.isnan(logp), ~np.isnan(backoff)
-        shard = docs.sparkSession.sparkContext.broadcast((
-            {k: Lookup.of(gram[known & (length == k)], logp[known & (length == k)]) for k in range(1, ORDER + 1)},
-            {k: Lookup.of(gram[factor & (length == k)], backoff[factor & (length == k)]) for k in range(ORDER)}))
-
-        def scan(batches: Iterable[pa.RecordBatch], shard=shard, low=low, high=high) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sums = []
-                for text in texts_of(batch):
-                    total = 0.0
-                    for at in range(0, len(text), CHUNK):
-                        start = max(0, at - ORDER + 1)
-                        keys = grams(text[start:at + CHUNK])[at - start:]
-                        if high - low < 256:
-                            keys = keys[(keys >> 8 & 255 >= low) & (keys >> 8 & 255 < high)]
-                        total += log_probabilities(keys, *shard.value).sum()
-                    # Each shard adds its bytes; what concerns the whole text is added once.
-                    sums.append(total - (repetition(text) * len(text) if low == 0 else 0.0))
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("doc_id", "lang", "same")), pa.array([len(t) for t in texts_of(batch)], pa.int64()), pa.array(sums, pa.float64())],
-                    ["doc_id", "lang", "same", "n_bytes", "logp"])
-
-        texts = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("same"))
-        parts.append(texts.mapInArrow(scan, "doc_id long, lang string, same long, n_bytes long, logp double"))
-    if len(parts) > 1:  # equal rows are added up together and parted again
-        summed = reduce(DataFrame.union, parts).groupBy("doc_id", "lang", "same", "n_bytes").agg(
-            F.sum("logp").alias("all"), (F.count("*") / len(parts)).cast("int").alias("rows"))
-        parts = [summed.select("doc_id", "lang", "n_bytes", F.explode(F.array_repeat(F.col("all") / F.col("rows"), F.col("rows"))).alias("logp"))]
-    return parts[0].select("doc_id", "lang", "n_bytes", F.when(F.col("n_bytes") > 0, F.exp(-F.col("logp") / F.col("n_bytes"))).alias("perplexity"))
+    leads: np.ndarray  # pairs that begin with it
+    backoff: np.ndarray  # share of these that is left to words not seen after it; 1 if it leads none
+    alone: np.ndarray  # its probability whatever comes before
+    taken: np.ndarray
+
+    def unseen(self, pair: np.ndarray) -> np.ndarray:
+        """Probability of the second word after the first if they were never seen together."""
+        return self.backoff[pair >> BITS].astype("f8") * self.alone[pair & (WORDS - 1)]
+
+    def seen(self, pair: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Probability of the second word after the first if they were seen together ``n`` times."""
+        return (n - self.taken[np.minimum(n, 3)]) / np.maximum(1, self.leads[pair >> BITS]) + self.unseen(pair)
+
+
+def word_tables(counts: DataFrame) -> Words:
+    """Sum up the counts of pairs for each word; the result has ``WORDS`` entries however much text there is."""
+    taken = discounts(counts.agg(*[F.sum(F.col("seen")[i]) for i in range(4)]).first())
+
+    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, WORDS))
+        for batch in batches:
+            for body in batch.column("body").to_pylist():
+                pair, n = unpack(body, "i8", "u4")
+                for row, word, weight in ((0, pair >> BITS, n), (1, pair >> BITS, taken[np.minimum(n, 3)]), (2, pair & (WORDS - 1), None)):
+                    sums[row] += np.bincount(word, weight, WORDS)
+        word = np.flatnonzero(sums.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(word.astype("i4")), *map(pa.array, sums[:, word].astype("f4"))], ["word", "leads", "taken", "follows"])
+
+    summed = counts.select("body").mapInArrow(total, "word int, leads float, taken float, follows float").groupBy("word").agg(
+        *[F.sum(c).cast("float").alias(c) for c in ("leads", "taken", "follows")]).toArrow()
+    leads, left, follows = np.zeros((3, WORDS), "f4")
+    for table, name in ((leads, "leads"), (left, "taken"), (follows, "follows")):
+        table[summed.column("word").to_numpy()] = summed.column(name).to_numpy()
+    often = np.minimum(follows, 5).astype("i8")
+    less = discounts(np.bincount(often, minlength=6)[1:5])[np.minimum(often, 3)]
+    everything = max(1.0, follows.sum(dtype="f8"))
+    alone = (follows - less) / everything + (less.sum() / everything if follows.any() else 1.0) / WORDS
+    return Words(leads, np.where(leads > 0, left / np.maximum(1, leads), 1).astype("f4"), alone.astype("f4"), taken)
+
+
+def gains(texts: DataFrame, counts: DataFrame, words, shards: int) -> DataFrame:
+    """``of, gain``: what pairs that the model has seen add to the log-probability of each text, named by its hash."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = words.value
+        for names, held in chunks(batches):
+            found = [np.unique(pairs(w), return_counts=True) for w in held]
+            owner = np.repeat(np.arange(len(held), dtype="u4"), [len(p) for p, _ in found])
+            pair, times = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+            # A pair can only have been seen if its first word led one and its second word followed one.
+            maybe = (known.leads[pair >> BITS] > 0) & (known.alone[pair & (WORDS - 1)] > known.alone.min())
+            names = np.array(names, "i8")
+            for shard, body in by_shard(shards, pair[maybe], owner[maybe], times[maybe].astype("u4")):
+                yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([body], pa.binary()), pa.array([names.tobytes()], pa.binary())], ["shard", "body", "names"])
+
+    def join(dealt: pa.Table, counted: pa.Table) -> pa.Table:
+        names, sums = [np.zeros(0, "i8")], [np.zeros(0)]
+        if counted.num_rows:
+            pair, n = unpack(counted.column("body")[0].as_py(), "i8", "u4")
+            for body, held in zip(dealt.column("body"), dealt.column("names")):
+                own, owner, times = unpack(body.as_py(), "i8", "u4", "u4")
+                at = np.minimum(np.searchsorted(pair, own), len(pair) - 1)
+                hit = np.flatnonzero(pair[at] == own)
+                gain = np.log(words.value.seen(own[hit], n[at[hit]]) / words.value.unseen(own[hit])) * times[hit]
+                gain = np.bincount(owner[hit], gain, len(held.as_py()) // 8)
+                names.append(np.frombuffer(held.as_py(), "i8")[gain != 0])
+                sums.append(gain[gain != 0])
+        name, first = np.unique(np.concatenate(names), return_index=True)  # equal texts gain the same
+        return pa.table({"of": name, "gain": np.concatenate(sums)[first].astype("f4")})
+
+    dealt = texts.select("text", F.xxhash64("text").alias("same")).mapInArrow(deal, "shard int, body binary, names binary")
+    joined = dealt.groupBy("shard").cogroup(counts.select("shard", "body").groupBy("shard")).applyInArrow(join, "of long, gain float")
+    return joined.groupBy("of").agg(F.sum("gain").alias("gain"))
+
+
+def score(docs: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
+    """``doc_id, lang, n_words, perplexity`` for every row; null for texts without words."""
+    words = docs.sparkSession.sparkContext.broadcast(word_tables(counts))
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, sums = [], []
+            for text in texts_of(batch):
+                own = numbered(text)
+                sizes.append(len(own) - 1)
+                sums.append(np.log(words.value.unseen(pairs(own))).sum() - repetition(own) * sizes[-1])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "lang", "same")), pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())],
+                                             ["doc_id", "lang", "same", "n_words", "logp"])
+
+    plain = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("same")).mapInArrow(scan, "doc_id long, lang string, same long, n_words long, logp double")
+    total = F.col("logp") + F.coalesce("gain", F.lit(0.0))
+    return plain.join(gains(docs, counts, words, shards), F.col("same") == F.col("of"), "left").select(
+        "doc_id", "lang", "n_words", F.when(F.col("n_words") > 0, F.exp(-total / F.col("n_words"))).alias("perplexity"))
 
 
 def best_limits(good: DataFrame, bad: DataFrame, quantile: float) -> DataFrame:
@@ -195,8 +244,8 @@ def best_limits(good: DataFrame, bad: DataFrame, quantile: float) -> DataFrame:
         "of", F.when(F.col("passing").isNull(), F.exp(middle + steps * (high - middle))).otherwise(F.array_min(errors)["limit"]).alias("threshold"))
 
 
-def classify(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None, quantile: float = 0.999) -> DataFrame:
-    """Keep texts no more surprising than trusted ones: ``doc_id, lang, n_bytes, perplexity, threshold, kept``.
+def classify(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None, quantile: float = 0.999, shards: int | None = None) -> DataFrame:
+    """Keep texts no more surprising than trusted ones: ``doc_id, lang, n_words, perplexity, threshold, kept``.
 
     ``docs`` needs ``doc_id, text, lang``; ``trusted`` the ``doc_id`` of trusted documents among them, ``rejected`` that
     of documents known to be bad. Four fifths of the trusted ones, by a hash of the id, train the model. A language's
@@ -204,12 +253,14 @@ def classify(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = N
     the model has seen, so a few odd trusted texts don't let everything pass. It is ``quantile`` where nothing is
     rejected. Languages without such trusted texts use the threshold over all. A null language is one of its
     own. Null and empty texts have no perplexity and are not kept. If nothing is trusted, all others are kept.
-    Repeated rows stay, each with its own verdict.
+    Repeated rows stay, each with its own verdict. Counts of pairs are kept in ``shards``, as many as shuffle partitions
+    unless stated; a task holds one of them with the pairs sent there.
     """
     trusted = trusted.select("doc_id").distinct()
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    model = model_tables(count_grams(docs.select("doc_id", "text").join(trusted.where(~unseen).hint("shuffle_hash"), "doc_id", "left_semi")))
-    scored = store(score(docs, model), "perplexity")
+    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = count_pairs(docs.select("doc_id", "text").join(trusted.where(~unseen).hint("shuffle_hash"), "doc_id", "left_semi"), shards)
+    scored = store(score(docs, counts, shards), "perplexity")
     known = scored.where("perplexity IS NOT NULL").select("doc_id", F.col("lang").alias("of"), "perplexity")
     good = store(known.join(trusted.where(unseen), "doc_id", "left_semi"), "perplexity-good")
     bad = store(known.join(rejected, "doc_id", "left_semi") if rejected is not None else known.limit(0), "perplexity-bad")
@@ -218,4 +269,4 @@ def classify(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = N
     limited = scored.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").withColumn(
         "threshold", F.coalesce("threshold", F.lit(overall and overall["threshold"]).cast("double")))
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return limited.select("doc_id", "lang", "n_bytes", "perplexity", "threshold", kept.alias("kept"))
+    return limited.select("doc_id", "lang", "n_words", "perplexity", "threshold", kept.alias("kept"))

@@ -1,9 +1,11 @@
 """Quality rules, classifier and perplexity, on made-up prose and made-up junk."""
 
+import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,14 +53,13 @@ def test_classifier_on_texts_without_a_label(labelled):
     assert right > 0.97
 
 
-def test_perplexity_tells_prose_from_junk(labelled, no_docs, monkeypatch):
+def test_perplexity_tells_prose_from_junk(labelled, no_docs):
     trusted = labelled.where("doc_id < 400 AND quality = 1")
     got = {r["doc_id"]: r for r in perplexity.classify(labelled, trusted).collect()}
     unseen = [r for r in labelled.collect() if r["doc_id"] >= 400]
     assert sum(got[r["doc_id"]]["kept"] == bool(r["quality"]) for r in unseen) / len(unseen) > 0.95
     assert perplexity.classify(no_docs, trusted).count() == 0
-    monkeypatch.setattr(perplexity, "SHARD", 50)  # many shards add up to the same
-    for r in perplexity.classify(labelled, trusted).collect():
+    for r in perplexity.classify(labelled, trusted, shards=50).collect():  # many shards add up to the same
         assert r["perplexity"] == pytest.approx(got[r["doc_id"]]["perplexity"])
 
 
@@ -75,15 +76,55 @@ def test_odd_trusted_texts_do_not_let_repeated_words_pass(spark, labelled):
     assert kept[1] > 0.85
 
 
-def test_probabilities_after_a_context_add_up_to_one(labelled):
-    model = perplexity.model_tables(perplexity.count_grams(labelled.where("quality = 1"))).toPandas()
-    tables = [{k: perplexity.Lookup.of(*(part[part.length == k][c].to_numpy() for c in ("gram", value))) for k in lengths}
-              for value, part, lengths in (("logp", model[model.logp.notna()], range(1, 5)), ("backoff", model[model.backoff.notna()], range(4)))]
-    import numpy as np
-
-    for context in (b"the", b"e t", b"zzz", b"\n\n\n"):
-        keys = np.array([int.from_bytes(context + bytes([b])) for b in range(256)])
-        assert np.exp(perplexity.log_probabilities(keys, *tables)).sum() == pytest.approx(1)
+def plain_model(texts):
+    """Interpolated modified Kneser-Ney over pairs of words, with dictionaries."""
+    number = lambda w: int(perplexity.numbered(w.encode())[1]) if w != "\n" else int(perplexity.numbered(b"")[0])
+    counts = Counter(p for t in texts for w in [["\n", *t.split()]] for p in zip(map(number, w), map(number, w[1:])))
+    follows = Counter(b for _, b in counts)
+
+    def discount(table):
+        n = [max(1, sum(c == i for c in table.values())) for i in (1, 2, 3, 4)]
+        taken = [min(i, max(0.1, i - (i + 1) * n[0] / (n[0] + 2 * n[1]) * n[i] / n[i - 1])) for i in (1, 2, 3)]
+        return lambda c: taken[min(c, 3) - 1] if c else 0
+
+    of_pair, of_word = discount(counts), discount(follows)
+    free = sum(map(of_word, follows.values())) / len(counts)
+    alone = lambda b: (follows[b] - of_word(follows[b])) / len(counts) + free / perplexity.WORDS
+
+    def probability(first, second):
+        a, b = number(first), number(second)
+        after = {k: c for k, c in counts.items() if k[0] == a}
+        if not after:
+            return alone(b)
+        return (counts[a, b] - of_pair(counts[a, b]) + sum(map(of_pair, after.values())) * alone(b)) / sum(after.values())
+
+    return probability
+
+
+def test_perplexity_matches_a_plain_model(spark):
+    trusted = ["the cat sat on the mat", "the cat ran", "a dog sat on the cat", "the dog sat", "on the mat the dog ran"]
+    texts = [*trusted, "the dog sat on a mat", "unknown words the cat", "cat", "", None, "the cat ran"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    probability = plain_model(trusted)
+    for shards in (1, 7):
+        counts = perplexity.count_pairs(docs.where("doc_id < 5"), shards)
+        got = {r["doc_id"]: r["perplexity"] for r in perplexity.score(docs, counts, shards).collect()}
+        for i, text in enumerate(texts):
+            words = ["\n", *(text or "").split()]
+            want = math.exp(-sum(math.log(probability(*p)) for p in zip(words, words[1:])) / (len(words) - 1)) if len(words) > 1 else None
+            assert got[i] == (want and pytest.approx(want, rel=1e-4))
+
+
+def test_probabilities_after_a_word_add_up_to_one(labelled):
+    counts = perplexity.count_pairs(labelled.where("quality = 1"), 3)
+    words = perplexity.word_tables(counts)
+    pair, n = (np.concatenate(c) for c in zip(*(perplexity.unpack(r["body"], "i8", "u4") for r in counts.collect())))
+    for first in (*perplexity.numbered(b"the an tion"), 12345):
+        after = first << perplexity.BITS | np.arange(perplexity.WORDS)
+        own = pair >> perplexity.BITS == first
+        p = words.unseen(after)
+        p[pair[own] & (perplexity.WORDS - 1)] = words.seen(pair[own], n[own])
+        assert p.sum() == pytest.approx(1, rel=1e-4)
 
 
 def test_odd_texts_have_a_verdict(docs):
@@ -92,10 +133,10 @@ def test_odd_texts_have_a_verdict(docs):
     assert got[0]["perplexity"] is None and not got[0]["kept"]
 
 
-def test_repeated_rows_stay_apart_in_every_number_of_shards(labelled, monkeypatch):
+def test_repeated_rows_stay_apart_in_every_number_of_shards(labelled):
     twice = labelled.where("doc_id < 60").union(labelled.where("doc_id < 3"))
     trusted, found = labelled.where("quality = 1 AND doc_id < 60"), []
-    for size in (perplexity.SHARD, 50):
-        monkeypatch.setattr(perplexity, "SHARD", size)
-        found.append(sorted((r["doc_id"], round(r["perplexity"], 6)) for r in perplexity.classify(twice, trusted).collect()))
-    assert found[0] == found[1] and len(found[0]) == 63
+    for shards in (1, 50):
+        found.append(sorted((r["doc_id"], r["perplexity"]) for r in perplexity.classify(twice, trusted, shards=shards).collect()))
+    assert [i for i, _ in found[0]] == [i for i, _ in found[1]] and len(found[0]) == 63
+    assert [p for _, p in found[0]] == pytest.approx([p for _, p in found[1]], rel=1e-5)
