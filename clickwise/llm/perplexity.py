@@ -33,6 +33,8 @@ WORDS = 1 << BITS
 PHRASE = 3
 #: Words looked at together, unless a single text has more.
 CHUNK = 1 << 20
+#: Marks of document ids in the map that tells which texts can be trusted ones: 8 MB.
+ID_MARKS = 1 << 26
 #: Quantiles of trusted perplexities among which thresholds are chosen.
 QUANTILES = (0.9, 0.93, 0.95, 0.96, 0.97, 0.98, 0.985, 0.99, 0.995, 0.999)
 
@@ -120,6 +122,22 @@ def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
     return store(counted.groupBy("shard").applyInArrow(add, "shard int, body binary, seen array<long>"), "pair-counts")
 
 
+def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``.
+
+    A map with one bit for each hash of an id goes to all workers first, so that few other texts are shuffled to be joined.
+    Its size is fixed; with more ids than marks, more texts travel and the result is the same.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MARKS)) + 1
+    marked = ids.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("marks"))
+    place = F.bitmap_bit_position("mark")
+    byte = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    maybe = docs.withColumn("mark", mark).join(F.broadcast(marked), F.bitmap_bucket_number("mark") == F.col("bucket")).where(
+        F.getbit(byte, (place % 8).cast("int")) == 1)
+    return maybe.select(*docs.columns).join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+
+
 def discounts(seen: Iterable[int]) -> np.ndarray:
     """What modified Kneser-Ney takes from a count of 0, 1, 2 and more, by how many counts are 1, 2, 3 and 4."""
     n = [max(1, x or 0) for x in seen]
@@ -259,7 +277,7 @@ def classify(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = N
     trusted = trusted.select("doc_id").distinct()
     unseen = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = count_pairs(docs.select("doc_id", "text").join(trusted.where(~unseen).hint("shuffle_hash"), "doc_id", "left_semi"), shards)
+    counts = count_pairs(with_ids(docs.select("doc_id", "text"), trusted.where(~unseen)), shards)
     scored = store(score(docs, counts, shards), "perplexity")
     known = scored.where("perplexity IS NOT NULL").select("doc_id", F.col("lang").alias("of"), "perplexity")
     good = store(known.join(trusted.where(unseen), "doc_id", "left_semi"), "perplexity-good")

@@ -115,6 +115,15 @@ def test_perplexity_matches_a_plain_model(spark):
             assert got[i] == (want and pytest.approx(want, rel=1e-4))
 
 
+def test_rows_with_given_ids(spark, monkeypatch):
+    docs = spark.range(-500, 500).selectExpr("id AS doc_id", "'text' AS text").union(spark.createDataFrame([(None, "x"), (3, "again")], "doc_id long, text string"))
+    ids = docs.where("doc_id % 3 = 0").select("doc_id").distinct()
+    for marks in (perplexity.ID_MARKS, 8):  # the second is far too small
+        monkeypatch.setattr(perplexity, "ID_MARKS", marks)
+        got = [r["doc_id"] for r in perplexity.with_ids(docs, ids).collect()]
+        assert sorted(got) == sorted([i for i in range(-500, 500) if i % 3 == 0] + [3])
+
+
 def test_probabilities_after_a_word_add_up_to_one(labelled):
     counts = perplexity.count_pairs(labelled.where("quality = 1"), 3)
     words = perplexity.word_tables(counts)
