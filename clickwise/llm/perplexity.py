@@ -135,7 +135,8 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     maybe = docs.withColumn("mark", mark).join(F.broadcast(marked), F.bitmap_bucket_number("mark") == F.col("bucket")).where(
         F.getbit(byte, (place % 8).cast("int")) == 1)
-    return maybe.select(*docs.columns).join(ids.hint("shuffle_hash"), "doc_id", "left_semi")
+    # An inner join, as the optimiser would move a semi join below the map.
+    return maybe.select(*docs.columns).join(ids.distinct().hint("shuffle_hash"), "doc_id")
 
 
 def discounts(seen: Iterable[int]) -> np.ndarray:
