@@ -3,8 +3,9 @@
 The model predicts each word from the one before it. Words are numbered by a hash of ``BITS`` bits, so what is
 known of single words (how often one leads a pair, how many words it follows) has a fixed greatest size, and every
 worker holds it. Pairs of words have no such bound. Their counts stay in shards by a hash of the pair. To score
-texts, their pairs are sent to the shards and joined to the counts there, and each text's parts are added up. No pair
-is frequent enough to crowd a shard, since a text sends each of its pairs once.
+texts, their pairs are sent to the shards and joined to the counts there. What a shard finds goes on packed, by a hash of
+the text, to where each text's parts are added up. No pair is frequent enough to crowd a shard, since a text sends each
+of its pairs once.
 
 A text that says the same again and again can be as likely as any other, so runs of ``PHRASE`` words that
 a text repeats add to its score.
@@ -218,11 +219,19 @@ def gains(texts: DataFrame, counts: DataFrame, words, shards: int) -> DataFrame:
                 names.append(np.frombuffer(held.as_py(), "i8")[gain != 0])
                 sums.append(gain[gain != 0])
         name, first = np.unique(np.concatenate(names), return_index=True)  # equal texts gain the same
-        return pa.table({"of": name, "gain": np.concatenate(sums)[first].astype("f4")})
+        rows = list(by_shard(shards, name, np.concatenate(sums)[first].astype("f4")))
+        return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "body": pa.array([r[1] for r in rows], pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        name, gain = (np.concatenate(c) for c in zip(*[unpack(body, "i8", "f4") for body in table.column("body").to_pylist()]))
+        order = np.lexsort((gain, name))  # rows come in any order, and sums of floats depend on it
+        name, gain = name[order], gain[order]
+        first = np.flatnonzero(np.r_[True, name[1:] != name[:-1]])
+        return pa.table({"of": name[first], "gain": np.add.reduceat(gain.astype("f8"), first)})
 
     dealt = texts.select("text", F.xxhash64("text").alias("same")).mapInArrow(deal, "shard int, body binary, names binary")
-    joined = dealt.groupBy("shard").cogroup(counts.select("shard", "body").groupBy("shard")).applyInArrow(join, "of long, gain float")
-    return joined.groupBy("of").agg(F.sum("gain").alias("gain"))
+    joined = dealt.groupBy("shard").cogroup(counts.select("shard", "body").groupBy("shard")).applyInArrow(join, "part int, body binary")
+    return joined.groupBy("part").applyInArrow(add, "of long, gain double")
 
 
 def score(docs: DataFrame, counts: DataFrame, shards: int) -> DataFrame:
