@@ -124,20 +124,24 @@ def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``.
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, without a shuffle of their texts.
 
-    A map with one bit for each hash of an id goes to all workers first, so that few other texts are shuffled to be joined.
-    Its size is fixed; with more ids than marks, more texts travel and the result is the same.
+    All workers get a map with one bit for each hash of an id. The few ids that it lets through wrongly are found from the
+    column of ids alone and taken out. If there are too many of these to broadcast, Spark shuffles the texts.
     """
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MARKS)) + 1
     marked = ids.select(mark.alias("mark")).groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("marks"))
     place = F.bitmap_bit_position("mark")
     byte = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    maybe = docs.withColumn("mark", mark).join(F.broadcast(marked), F.bitmap_bucket_number("mark") == F.col("bucket")).where(
-        F.getbit(byte, (place % 8).cast("int")) == 1)
-    # An inner join, as the optimiser would move a semi join below the map.
-    return maybe.select(*docs.columns).join(ids.distinct().hint("shuffle_hash"), "doc_id")
+
+    def let_through(rows: DataFrame) -> DataFrame:
+        found = rows.where("doc_id IS NOT NULL").withColumn("mark", mark).join(
+            F.broadcast(marked), F.bitmap_bucket_number("mark") == F.col("bucket"))
+        return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
+
+    wrong = store(let_through(docs.select("doc_id")).join(ids, "doc_id", "left_anti").distinct(), "perplexity-other-ids")
+    return let_through(docs).join(wrong, "doc_id", "left_anti")
 
 
 def discounts(seen: Iterable[int]) -> np.ndarray:
