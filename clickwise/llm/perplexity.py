@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from math import lgamma
 from statistics import NormalDist
 
@@ -50,6 +51,11 @@ def pairs(words: np.ndarray) -> np.ndarray:
     return words[:-1] << BITS | words[1:]
 
 
+def swap(table: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Pairs with each word's number replaced by that in ``table``."""
+    return table[pair >> BITS] << BITS | table[pair & (WORDS - 1)]
+
+
 def repetition(words: np.ndarray) -> float:
     """How much less likely a text's phrases are for being repeated, as a log-probability for each word.
 
@@ -80,12 +86,12 @@ def unpack(body: bytes, *kinds: str) -> list[np.ndarray]:
     return [np.cumsum(columns[0]), *columns[1:]]
 
 
-def by_shard(shards: int, pair: np.ndarray, *more: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Each shard with the pairs that belong there, and what goes with them."""
-    shard = ((pair.astype("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(shards)
-    order = np.lexsort((pair, shard))
+def by_shard(shards: int, key: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Each shard with what belongs to its keys in ``columns``, in the order of the first of them."""
+    shard = ((key.astype("u8") * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(shards)
+    order = np.lexsort((columns[0], shard))
     for own in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []:
-        yield int(shard[own[0]]), pack(*(c[own] for c in (pair, *more)))
+        yield int(shard[own[0]]), pack(*(c[own] for c in columns))
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -109,7 +115,7 @@ def count_pairs(texts: DataFrame, shards: int) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, held in chunks(batches):
             pair, n = np.unique(np.concatenate([pairs(w) for w in held]), return_counts=True)
-            rows = list(by_shard(shards, pair, n.astype("u4")))
+            rows = list(by_shard(shards, pair, pair, n.astype("u4")))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["shard", "body"])
 
     def add(table: pa.Table) -> pa.Table:
@@ -160,6 +166,11 @@ class Words:
     alone: np.ndarray  # its probability whatever comes before
     taken: np.ndarray
 
+    @cached_property
+    def by_use(self) -> np.ndarray:
+        """Word numbers from the most used word on; pairs of places in this list pack better than pairs of hashes."""
+        return np.argsort(-self.leads, kind="stable")
+
     def unseen(self, pair: np.ndarray) -> np.ndarray:
         """Probability of the second word after the first if they were never seen together."""
         return self.backoff[pair >> BITS].astype("f8") * self.alone[pair & (WORDS - 1)]
@@ -200,6 +211,7 @@ def gains(texts: DataFrame, counts: DataFrame, words, shards: int) -> DataFrame:
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = words.value
+        rank = np.argsort(known.by_use)
         for names, held in chunks(batches):
             found = [np.unique(pairs(w), return_counts=True) for w in held]
             owner = np.repeat(np.arange(len(held), dtype="u4"), [len(p) for p, _ in found])
@@ -207,15 +219,17 @@ def gains(texts: DataFrame, counts: DataFrame, words, shards: int) -> DataFrame:
             # A pair can only have been seen if its first word led one and its second word followed one.
             maybe = (known.leads[pair >> BITS] > 0) & (known.alone[pair & (WORDS - 1)] > known.alone.min())
             names = np.array(names, "i8")
-            for shard, body in by_shard(shards, pair[maybe], owner[maybe], times[maybe].astype("u4")):
+            for shard, body in by_shard(shards, pair[maybe], swap(rank, pair[maybe]), owner[maybe], times[maybe].astype("u4")):
                 yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([body], pa.binary()), pa.array([names.tobytes()], pa.binary())], ["shard", "body", "names"])
 
     def join(dealt: pa.Table, counted: pa.Table) -> pa.Table:
         names, sums = [np.zeros(0, "i8")], [np.zeros(0)]
         if counted.num_rows:
             pair, n = unpack(counted.column("body")[0].as_py(), "i8", "u4")
+            by_use = words.value.by_use
             for body, held in zip(dealt.column("body"), dealt.column("names")):
                 own, owner, times = unpack(body.as_py(), "i8", "u4", "u4")
+                own = swap(by_use, own)
                 at = np.minimum(np.searchsorted(pair, own), len(pair) - 1)
                 hit = np.flatnonzero(pair[at] == own)
                 gain = np.log(words.value.seen(own[hit], n[at[hit]]) / words.value.unseen(own[hit])) * times[hit]
@@ -223,7 +237,7 @@ def gains(texts: DataFrame, counts: DataFrame, words, shards: int) -> DataFrame:
                 names.append(np.frombuffer(held.as_py(), "i8")[gain != 0])
                 sums.append(gain[gain != 0])
         name, first = np.unique(np.concatenate(names), return_index=True)  # equal texts gain the same
-        rows = list(by_shard(shards, name, np.concatenate(sums)[first].astype("f4")))
+        rows = list(by_shard(shards, name, name, np.concatenate(sums)[first].astype("f4")))
         return pa.table({"part": pa.array([r[0] for r in rows], pa.int32()), "body": pa.array([r[1] for r in rows], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
