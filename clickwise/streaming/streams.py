@@ -7,19 +7,22 @@ replaces its own output instead of adding to it.
 
 Request ids already seen are dropped with a streaming ``dropDuplicates`` on the id, whose
 state is spread over the shuffle partitions by id. The bidder keeps three hit counts per
-user as state (``applyInPandasWithState`` grouped by uid) and applies each user's requests
-of a micro-batch in ``(received_at, request_id)`` order.
+user in a RocksDB state store (``transformWithState`` grouped by uid) and counts each user's
+requests of a micro-batch in ``(received_at, request_id)`` order.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from contextlib import contextmanager
+from heapq import nsmallest
+from itertools import chain, islice
 from typing import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor
 
 from clickwise.functions import intent as fi
 from clickwise.functions.timecols import utc_date
@@ -28,22 +31,15 @@ from clickwise.operators import intent as it
 from clickwise.sources import requests as rq
 from clickwise.sources.tables import path_exists
 
-#: Input of one micro-batch; one user's part of it is held in memory.
+#: Input of one micro-batch.
 BATCH_BYTES = 512 << 20
+#: Requests of one user held in memory; more of them wait in the state store.
+HELD_REQUESTS = 10_000
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_SCHEMA = "electronics long, automotive long, general long"
-HITS_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("received_at", T.TimestampType()),
-        T.StructField("uid", T.StringType()),
-        T.StructField("category", T.StringType()),
-        T.StructField("floor_price", T.DoubleType()),
-        T.StructField("electronics_hits", T.LongType()),
-        T.StructField("automotive_hits", T.LongType()),
-        T.StructField("general_hits", T.LongType()),
-    ]
-)
+REQUEST_COLUMNS = ["request_id", "ts", "received_at", "uid", "category", "floor_price"]
+REQUEST_SCHEMA = "request_id long, ts long, received_at long, uid string, category string, floor_price double"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -144,36 +140,71 @@ def latest_profiles(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- bidder
 
 
-def _hits_folder(categories: tuple[str, ...]):
-    """The per-user state function, as a closure over plain values so that executors can
-    run it without importing this package."""
+def _hit_counter(limits: dict[str, int], held: int) -> StatefulProcessor:
+    """The per-user state function; its class is made here so that it travels to executors by value.
 
-    def apply_hits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True).sort_values(["received_at", "request_id"], kind="stable")
-        start = state.get if state.exists else (0,) * len(categories)
-        out = rows[["request_id", "ts", "received_at", "uid", "category", "floor_price"]].copy()
-        for i, cat in enumerate(categories):
-            out[f"{cat}_hits"] = ((rows["category"] == cat).astype("int64").cumsum() + int(start[i])).to_numpy()
-        last = out.iloc[-1]
-        state.update(tuple(int(last[f"{cat}_hits"]) for cat in categories))
-        yield out
-
-    return apply_hits
+    A category's hits count up to its limit, so a user's first few requests of each category tell how many
+    hits every other one has seen. They are found while the requests arrive. Those that don't fit
+    in memory wait in the state store until the last one is there.
+    """
 
+    counted = Row(*REQUEST_COLUMNS, *[f"{c}_hits" for c in limits])
+
+    class HitCounter(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.counts = handle.getValueState("counts", STATE_SCHEMA)
+            self.waiting = handle.getListState("waiting", REQUEST_SCHEMA)
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            before = self.counts.get() or (0,) * len(limits)
+            room = [limit - n for limit, n in zip(limits.values(), before)]
+            first: list[list] = [[] for _ in limits]
+            last: list[Row] = []
+            waiting = False
+            while part := list(islice(rows, held)):
+                for i, category in enumerate(limits):
+                    places = ((r.received_at, r.request_id) for r in part if r.category == category)
+                    first[i] = nsmallest(room[i], chain(first[i], places))
+                if last:
+                    self.waiting.appendList([tuple(r) for r in last])
+                    waiting = True
+                last = part
+            self.counts.update(tuple(n + len(f) for n, f in zip(before, first)))
+            for r in chain(self.waiting.get() if waiting else (), last):
+                request_id, _, received_at, *_ = r
+                yield counted(*r, *(n + bisect_right(f, (received_at, request_id)) for n, f in zip(before, first)))
+            if waiting:
+                self.waiting.clear()
+
+        def close(self) -> None:
+            pass
+
+    return HitCounter()
+
+
+def running_hits_stream(intents: DataFrame, held: int = HELD_REQUESTS) -> DataFrame:
+    """Each request with its user's hit counts up to it, from per-user state; counts stop at the score's cap.
+
+    A user's requests in one micro-batch may come in any order and number: at most ``2 * held`` are in memory.
+    Start the stream within ``rocksdb_state``.
+    """
+    times = ["ts", "received_at"]
+    requests = intents.withColumns({c: F.unix_micros(c) for c in times}).select(*REQUEST_COLUMNS)
+    counts = ", ".join(f"{c}_hits long" for c in fi.CATEGORIES)
+    hits = requests.groupBy("uid").transformWithState(
+        _hit_counter({c: it.hits_to_cap(c) for c in fi.CATEGORIES}, held), f"{REQUEST_SCHEMA}, {counts}", "append", "none")
+    return hits.withColumns({c: F.timestamp_micros(c) for c in times})
 
-def running_hits_stream(intents: DataFrame) -> DataFrame:
-    """Each request with its user's cumulative hit counts, from per-user state.
 
-    Within a micro-batch a user's new requests are joined into one frame and sorted before
-    the fold, so the result does not depend on how Arrow splits the group.
-    """
-    cols = [f.name for f in HITS_SCHEMA.fields if not f.name.endswith("_hits")]
-    return intents.select(*cols).groupBy("uid").applyInPandasWithState(
-        _hits_folder(tuple(fi.CATEGORIES)), HITS_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, on disk and not in the heap of the executors."""
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
 
 
 def decision_stream(requests: DataFrame, scorer: bd.Scorer = bd.fixed_scorer) -> DataFrame:
@@ -196,10 +227,11 @@ def serving_stream(requests: DataFrame) -> DataFrame:
 
 def append_stream(df: DataFrame, path: str, checkpoint: str):
     """Append a stream to a Parquet table through the file sink (exactly once)."""
-    return (
-        df.writeStream.format("parquet").option("path", path)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    with rocksdb_state(df.sparkSession):
+        return (
+            df.writeStream.format("parquet").option("path", path)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        )
 
 
 # ---------------------------------------------------------------- dashboard over decisions

@@ -7,8 +7,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clickwise.operators import bidding as bd
+from clickwise.operators import intent as it
 from clickwise.plans import jobs
 from clickwise.streaming import jobs as sj
+from clickwise.streaming import streams as st
 from clickwise.workspace import Workspace
 
 PARTS = 4
@@ -67,6 +69,26 @@ def test_decision_stream_equals_batch_with_fixed_scorer(spark, parts):
     assert rows(out) == rows(jobs.bid_decisions_fixed_scorer(spark, live))
 
 
+def test_busy_user_is_counted_in_parts(spark):
+    """One user sends most requests, out of order and with equal times; few of them are held in memory."""
+    category = F.element_at(F.array(*[F.lit(c) for c in ("general", "electronics", "automotive", "general")]), (F.col("id") % 4 + 1).cast("int"))
+    requests = spark.range(900).select(
+        F.col("id").alias("request_id"), F.timestamp_seconds(1_700_000_000 + F.col("id")).alias("ts"),
+        F.timestamp_seconds(1_700_000_000 + F.floor(F.col("id") / 7)).alias("received_at"),
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("u"), F.col("id") % 30)).otherwise("busy").alias("uid"),
+        F.when(F.col("id") < 500, "general").otherwise(category).alias("category"),
+        F.when(F.col("id") % 3 > 0, F.col("id") / 8).alias("floor_price"))
+    folder = Workspace.at(tempfile.mkdtemp(prefix="clickwise-busy-"))
+    for part in (F.col("request_id") < 60, F.col("request_id") >= 60):
+        requests.where(part).orderBy(F.hash("request_id")).coalesce(1).write.mode("append").parquet(folder.path("in"))
+        hits = st.running_hits_stream(st.read_stream(spark, folder.path("in"), requests.schema), held=16)
+        st.run_to_end(st.append_stream(hits, folder.path("out"), folder.path("checkpoint")))
+    out = spark.read.parquet(folder.path("out"))
+    expected = it.running_hits(requests).select(*out.columns)
+    assert out.count() == 900
+    assert out.exceptAll(expected).count() == 0
+
+
 def test_counter_stream_equals_batch(spark, parts):
     out, live = run_twice(spark, sj.stream_auction_counters, parts)
     assert rows(out) == rows(jobs.auction_summary(spark, live))
