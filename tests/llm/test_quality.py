@@ -149,3 +149,11 @@ def test_repeated_rows_stay_apart_in_every_number_of_shards(labelled):
         found.append(sorted((r["doc_id"], r["perplexity"]) for r in perplexity.classify(twice, trusted, shards=shards).collect()))
     assert [i for i, _ in found[0]] == [i for i, _ in found[1]] and len(found[0]) == 63
     assert [p for _, p in found[0]] == pytest.approx([p for _, p in found[1]], rel=1e-5)
+
+
+def test_trusted_texts_are_found_whatever_the_map_lets_through(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "ID_MARKS", 4)  # nearly every id shares its mark with a trusted one
+    docs = spark.createDataFrame([(i, f"text {i}") for i in [*range(40), 7, None]], "doc_id long, text string")
+    ids = spark.createDataFrame([(7,), (7,), (12,), (99,), (None,)], "doc_id long")
+    assert sorted(r["doc_id"] for r in perplexity.with_ids(docs, ids).collect()) == [7, 7, 12]
+    assert perplexity.with_ids(docs, ids.limit(0)).count() == 0
