@@ -72,6 +72,20 @@ def test_a_repeated_bidder_run_adds_no_rows(spark, sf0001, root, trained, sf001)
     assert quarantine and len(set(quarantine)) == len(quarantine)
 
 
+def test_trees_read_a_table_that_does_not_grow_with_the_rows(spark):
+    others = [f"id % 2 AS {c}" for c in MODEL_INPUTS[2:]]
+    made = [spark.range(n).selectExpr("rand(1) AS ad_spend_cpm", "if(id % 3 = 0, rand(2), 0) AS historical_user_ctr", *others,
+                                      "double(id % 7 = 0) AS label") for n in (20_000, 200_000)]
+    for rows in made:
+        stages, weighted = md.weighted_ranges(rows)
+        held = weighted.agg(F.count("*"), F.sum("__weight"), F.sum(F.col("__weight") * F.col("label"))).first()
+        assert held[0] <= 32 * 32 * 2 * 2
+        assert held[1:] == (rows.count(), rows.filter("label = 1").count())
+        ranges = stages.transform(rows).groupBy(F.col("historical_user_ctr") == 0).agg(F.collect_set("__range_historical_user_ctr"))
+        default, other = [set(r[1]) for r in ranges.orderBy(F.desc(ranges.columns[0])).collect()]
+        assert len(default) == 1 and len(other) > 5 and not default & other
+
+
 def test_isotonic_calibration_follows_the_click_rate(spark):
     draw = "rand(5) < if(ad_spend_cpm > 3, 0.2, if(ad_spend_cpm > 1.5, 0.06, 0.01))"
     zeros = [f"0 AS {c}" for c in MODEL_INPUTS if c != "ad_spend_cpm"]
