@@ -83,3 +83,8 @@ def test_request_files_as_batch_and_stream(spark):
     assert spark.read.parquet(ws.path("quarantine")).count() == 3
     streamed = stream_request_files(spark, path, workspace=Workspace.at(tempfile.mkdtemp(prefix="clickwise-ws-")))
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, rows.select(streamed.columns).collect()))
+
+
+def test_a_filter_on_decoded_requests_parses_each_body_once(spark, sf0001):
+    valid = rq.accepted(rq.decode(spark.read.parquet(f"{sf0001}/bid_requests.parquet")))
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
