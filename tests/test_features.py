@@ -46,3 +46,13 @@ def test_missing_input_stops_before_reading(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         batch.run_feature_build(spark, str(tmp_path / "absent.parquet"), str(tmp_path / "out"))
+
+
+def test_exact_median_ranks_only_the_values_around_the_middle(spark, monkeypatch):
+    ranked, scan = [], fo.ordered_scan
+    monkeypatch.setattr(fo, "ordered_scan", lambda df, *a, **k: ranked.append(df.count()) or scan(df, *a, **k))
+    for n in (1, 2, 3, 10, 100_001, 200_000):
+        values = spark.range(n).selectExpr("double((id * 7919) % 1000003) AS v")
+        wanted = sorted(i * 7919 % 1000003 for i in range(n))[(n - 1) // 2]
+        assert fo.exact_lower_median(values).first()[:] == (wanted, n)
+    assert max(ranked) <= 1000
