@@ -79,7 +79,7 @@ def test_trees_read_a_table_that_does_not_grow_with_the_rows(spark):
     for rows in made:
         stages, weighted = md.weighted_ranges(rows)
         held = weighted.agg(F.count("*"), F.sum("__weight"), F.sum(F.col("__weight") * F.col("label"))).first()
-        assert held[0] <= 32 * 32 * 2 * 2
+        assert held[0] <= 16 * 16 * 2 * 2
         assert held[1:] == (rows.count(), rows.filter("label = 1").count())
         ranges = stages.transform(rows).groupBy(F.col("historical_user_ctr") == 0).agg(F.collect_set("__range_historical_user_ctr"))
         default, other = [set(r[1]) for r in ranges.orderBy(F.desc(ranges.columns[0])).collect()]
