@@ -88,3 +88,9 @@ def test_request_files_as_batch_and_stream(spark):
 def test_a_filter_on_decoded_requests_parses_each_body_once(spark, sf0001):
     valid = rq.accepted(rq.decode(spark.read.parquet(f"{sf0001}/bid_requests.parquet")))
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_bodies_are_parsed_by_compiled_code(spark, sf0001):
+    """Steps inside a lambda are interpreted for each row, which took more than twice as long."""
+    valid = rq.accepted(rq.decode(spark.read.parquet(f"{sf0001}/bid_requests.parquet")))
+    assert "lambda" not in valid._jdf.queryExecution().optimizedPlan().toString()
