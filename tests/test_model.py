@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clickwise.functions.features import MODEL_INPUTS
@@ -128,3 +129,12 @@ def test_settings_are_recorded_and_the_example_is_the_first_row(spark, sf0001):
         assert '"n_estimators": 2' in saved["params"] and '"max_depth": 2' in saved["params"]
         examples.append(spark.read.json(f"{store.artifact_path(run['run_id'])}/input_example").collect())
     assert examples[0] == examples[1] and len(examples[0]) == 1
+
+
+def test_trees_score_each_combination_of_ranges_once(spark, sf001, root, trained):
+    _, model = jobs.ensure_click_model(spark, sf001, root)
+    rows = jobs._feature_rows(spark, sf001)
+    row_by_row = model.transform(rows).select("impression_id", vector_to_array("probability")[1].alias("proba"))
+    once = md.predict(model, rows, keep=["impression_id"])
+    assert "Aggregate" in once._jdf.queryExecution().optimizedPlan().toString()
+    assert once.drop("prediction").exceptAll(row_by_row).count() == row_by_row.count() - once.count() == 0
