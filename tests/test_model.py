@@ -138,3 +138,12 @@ def test_trees_score_each_combination_of_ranges_once(spark, sf001, root, trained
     once = md.predict(model, rows, keep=["impression_id"])
     assert "Aggregate" in once._jdf.queryExecution().optimizedPlan().toString()
     assert once.drop("prediction").exceptAll(row_by_row).count() == row_by_row.count() - once.count() == 0
+
+
+def test_settings_share_one_table_of_ranges(spark, sf0001, monkeypatch):
+    made, ranges = [], md.weighted_ranges
+    monkeypatch.setattr(md, "weighted_ranges", lambda *args: made.append(args) or ranges(*args))
+    settings = {f"{n} trees": md.TrainParams(max_depth=2, n_estimators=n) for n in (1, 3)}
+    rows = jobs.compare_training_settings(spark, sf0001, tempfile.mkdtemp(prefix="clickwise-settings-"), settings=settings).collect()
+    assert [r["n_estimators"] for r in rows] == [1, 3] and len({r["run_id"] for r in rows}) == 2
+    assert len(made) == 1
