@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from clickwise.functions.features import MODEL_INPUTS
+from clickwise.operators import bidding as bd
 from clickwise.operators import metrics as mt
 from clickwise.operators import model as md
 from clickwise.plans import jobs
@@ -140,6 +141,16 @@ def test_trees_score_each_combination_of_ranges_once(spark, sf001, root, trained
     assert once.drop("prediction").exceptAll(row_by_row).count() == row_by_row.count() - once.count() == 0
 
 
+def test_bids_look_up_the_score_of_their_inputs(spark, sf001, root, trained):
+    """In tables and streams alike, trees score the few combinations of serving inputs and not every request."""
+    _, model = jobs.ensure_click_model(spark, sf001, root)
+    cases = bd.serving_cases(spark)
+    assert cases.distinct().count() == cases.count()
+    features = jobs.serving_features(spark, sf001)
+    looked_up = bd.model_scorer(model, cases=cases)(features)
+    assert looked_up.exceptAll(bd.model_scorer(model)(features)).count() == features.count() - looked_up.count() == 0
+
+
 def test_settings_share_one_table_of_ranges(spark, sf0001, monkeypatch):
     made, ranges = [], md.weighted_ranges
     monkeypatch.setattr(md, "weighted_ranges", lambda *args: made.append(args) or ranges(*args))
