@@ -90,6 +90,12 @@ def test_a_filter_on_decoded_requests_parses_each_body_once(spark, sf0001):
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
+def test_running_profiles_parse_each_body_once(spark, sf0001):
+    """Hits are counted in one pass over the requests and joined to them in another."""
+    profiles = jobs.running_intent_profile(spark, sf0001)
+    assert profiles._jdf.queryExecution().optimizedPlan().toString().count("parseJson") <= 1
+
+
 def test_bodies_are_parsed_by_compiled_code(spark, sf0001):
     """Steps inside a lambda are interpreted for each row, which took more than twice as long."""
     valid = rq.accepted(rq.decode(spark.read.parquet(f"{sf0001}/bid_requests.parquet")))
